@@ -8,35 +8,36 @@ definitions themselves.
 
 from shoplens.plans.sql_core import with_base
 
-# Per-user and per-pair sums over the dense vectors.
+# Per-user statistics and per-pair products of the dense vectors. Each user's vector
+# is the list of its filled entries in item order; pair sums use DuckDB's list
+# functions over the whole vectors.
 PAIR_CTES = """,
 norms AS (
   SELECT u, sqrt(sum(x * x)) AS n, avg(x) AS mu, stddev_pop(x) AS sd,
     coalesce(avg(x) FILTER (WHERE x <> 0), 0) AS nz_mu,
     coalesce(stddev_pop(x) FILTER (WHERE x <> 0), 0) AS nz_sd
   FROM dense GROUP BY u),
-cnorms AS (
-  SELECT d.u, sqrt(sum((d.x - n.mu) * (d.x - n.mu))) AS cn, sqrt(sum((d.x - d.m) * (d.x - d.m))) AS icn
+vecs AS (
+  SELECT d.u, list(d.x ORDER BY d.i) AS v, list(d.x - n.mu ORDER BY d.i) AS cv, list(d.x - d.m ORDER BY d.i) AS iv
   FROM dense d JOIN norms n ON d.u = n.u GROUP BY d.u),
 pairs AS (
   SELECT a.u AS ua, b.u AS ub,
-    sum(a.x * b.x) AS dot,
-    sum((a.x - b.x) * (a.x - b.x)) AS d2,
-    sum((a.x - na.mu) * (b.x - nb.mu)) AS cdot,
-    sum((a.x - a.m) * (b.x - b.m)) AS idot
-  FROM dense a JOIN dense b ON a.i = b.i AND a.u < b.u
-  JOIN norms na ON na.u = a.u JOIN norms nb ON nb.u = b.u
-  GROUP BY a.u, b.u),
+    list_inner_product(a.v, b.v) AS dot,
+    list_distance(a.v, b.v) AS dist,
+    list_inner_product(a.cv, b.cv) AS cdot,
+    list_inner_product(a.iv, b.iv) AS idot,
+    sqrt(list_inner_product(a.cv, a.cv)) AS cna, sqrt(list_inner_product(b.cv, b.cv)) AS cnb,
+    sqrt(list_inner_product(a.iv, a.iv)) AS ina, sqrt(list_inner_product(b.iv, b.iv)) AS inb
+  FROM vecs a JOIN vecs b ON a.u < b.u),
 sims AS (
   SELECT p.ua, p.ub,
     CASE WHEN na.n * nb.n > 0 THEN p.dot / (na.n * nb.n) END AS cosine,
-    CASE WHEN ca.cn * cb.cn > 0 THEN p.cdot / (ca.cn * cb.cn) END AS adjusted,
-    CASE WHEN ca.icn * cb.icn > 0 THEN p.idot / (ca.icn * cb.icn) END AS item_centred,
-    CASE WHEN na.n + nb.n > 0 THEN 1 - sqrt(p.d2) / (na.n + nb.n) END AS triangle,
+    CASE WHEN p.cna * p.cnb > 0 THEN p.cdot / (p.cna * p.cnb) END AS adjusted,
+    CASE WHEN p.ina * p.inb > 0 THEN p.idot / (p.ina * p.inb) END AS item_centred,
+    CASE WHEN na.n + nb.n > 0 THEN 1 - p.dist / (na.n + nb.n) END AS triangle,
     1 - 1 / (1 + exp(-abs(na.nz_mu - nb.nz_mu) * abs(na.nz_sd - nb.nz_sd))) AS urp,
     1 - 1 / (1 + exp(abs(na.mu - nb.mu) + abs(na.sd - nb.sd))) AS urp_add
-  FROM pairs p JOIN norms na ON na.u = p.ua JOIN norms nb ON nb.u = p.ub
-  JOIN cnorms ca ON ca.u = p.ua JOIN cnorms cb ON cb.u = p.ub)
+  FROM pairs p JOIN norms na ON na.u = p.ua JOIN norms nb ON nb.u = p.ub)
 """
 
 
@@ -136,11 +137,13 @@ nb AS (
     SELECT u, v, s, row_number() OVER (PARTITION BY u ORDER BY round(s, 9) DESC, v) AS k
     FROM directed WHERE s IS NOT NULL) WHERE k <= 100),
 nbc AS (SELECT u, count(*) AS kn FROM nb GROUP BY u),
+nbx AS (
+  SELECT nb.u, dv.i, sum(nb.s * dv.x) AS sx
+  FROM nb JOIN dense dv ON dv.u = nb.v GROUP BY nb.u, dv.i),
 ks AS (
-  SELECT d.u, d.i, sum(nb.s * dv.x) / nbc.kn AS score
-  FROM dense d JOIN nb ON nb.u = d.u JOIN dense dv ON dv.u = nb.v AND dv.i = d.i
-  JOIN nbc ON nbc.u = d.u
-  WHERE NOT d.rated GROUP BY d.u, d.i, nbc.kn)
+  SELECT d.u, d.i, nbx.sx / nbc.kn AS score
+  FROM dense d JOIN nbx ON nbx.u = d.u AND nbx.i = d.i JOIN nbc ON nbc.u = d.u
+  WHERE NOT d.rated)
 SELECT customer_unique_id, CAST(k AS INTEGER) AS rank, product_id, score FROM (
   SELECT u AS customer_unique_id, i AS product_id, score,
     row_number() OVER (PARTITION BY u ORDER BY round(score, 9) DESC, i) AS k FROM ks)
@@ -154,12 +157,13 @@ inorm AS (
     coalesce(avg(x) FILTER (WHERE x <> 0), 0) AS mu,
     coalesce(stddev_pop(x) FILTER (WHERE x <> 0), 0) AS sd
   FROM dense GROUP BY i),
+ivecs AS (SELECT i, list(x ORDER BY u) AS v FROM dense GROUP BY i),
 ipairs AS (
-  SELECT a.i AS ia, b.i AS ib, sum((a.x - b.x) * (a.x - b.x)) AS d2
-  FROM dense a JOIN dense b ON a.u = b.u AND a.i < b.i GROUP BY a.i, b.i),
+  SELECT a.i AS ia, b.i AS ib, list_distance(a.v, b.v) AS dist
+  FROM ivecs a JOIN ivecs b ON a.i < b.i),
 isims AS (
   SELECT p.ia, p.ib,
-    CASE WHEN na.n + nb.n > 0 THEN 1 - sqrt(p.d2) / (na.n + nb.n) END AS triangle,
+    CASE WHEN na.n + nb.n > 0 THEN 1 - p.dist / (na.n + nb.n) END AS triangle,
     1 - 1 / (1 + exp(-abs(na.mu - nb.mu) * abs(na.sd - nb.sd))) AS urp
   FROM ipairs p JOIN inorm na ON na.i = p.ia JOIN inorm nb ON nb.i = p.ib)
 SELECT ia AS item_a, ib AS item_b, triangle, urp, triangle * urp AS itr FROM isims"""
