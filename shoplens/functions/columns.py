@@ -7,8 +7,6 @@ Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,16 +52,23 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(bare.lower().split())
+def _make_fold_text():
+    """Build the folding UDF from a local function, so it is shipped to Python workers by
+    value and they need no copy of this package."""
+
+    def fold_series(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(v: str) -> str:
+            decomposed = unicodedata.normalize("NFD", v)
+            bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return " ".join(bare.lower().split())
+
+        return s.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_series, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def fold_text(s: pd.Series) -> pd.Series:
-    """Fold spelling variants of a name: drop accents (NFD, combining marks removed),
-    lower-case, trim and collapse inner runs of white space to one space."""
-    return s.map(_fold, na_action="ignore")
+fold_text = _make_fold_text()
+fold_text.__doc__ = """Fold spelling variants of a name: drop accents (NFD, combining marks removed),
+lower-case, trim and collapse inner runs of white space to one space."""
