@@ -65,22 +65,29 @@ def clustered_cells(clusters: DataFrame, member_cells: DataFrame) -> DataFrame:
 def cluster_cosine(cc: DataFrame) -> DataFrame:
     """Cosine of the target with every member over the cluster's filled vectors.
 
-    Per target: m_ti = mean cluster rating of item i, M_t = sum m_ti^2, d = r - m_ti;
-    per (target, member): a = sum m_ti d, e = sum d^2, |x|^2 = M_t + 2a + e; the pair term
-    c = sum over items both rated of d_t d_member. Output: target, member, similarity.
+    Per (target, item): m = mean cluster rating and the target's own rating, in one
+    aggregate. Per (target, member), with d = r - m and d_t = the target's deviation:
+    a = sum m d, e = sum d^2, c = sum d d_t (items both rated), and |x|^2 = M_t + 2a + e
+    where M_t = sum over the cluster's items of m^2; dot(t, v) = M_t + a_t + a_v + c.
+    Three shuffles of the expansion in all. Output: target, member, similarity.
     """
-    items = cc.groupBy("target", "item").agg(F.avg("rating").alias("m"), F.count(F.lit(1)).alias("raters"))
+    items = cc.groupBy("target", "item").agg(
+        F.avg("rating").alias("m"),
+        F.max(F.when(F.col("member") == F.col("target"), F.col("rating"))).alias("rt"),
+    )
     mt = items.groupBy("target").agg(F.sum(F.col("m") * F.col("m")).alias("Mt"))
-    dev = cc.join(items, ["target", "item"]).withColumn("d", F.col("rating") - F.col("m"))
+    dev = cc.join(items, ["target", "item"]).select(
+        "target", "member", "m", (F.col("rating") - F.col("m")).alias("d"), (F.col("rt") - F.col("m")).alias("dt")
+    )
     per = dev.groupBy("target", "member").agg(
-        F.sum(F.col("m") * F.col("d")).alias("a"), F.sum(F.col("d") * F.col("d")).alias("e")
+        F.sum(F.col("m") * F.col("d")).alias("a"),
+        F.sum(F.col("d") * F.col("d")).alias("e"),
+        F.coalesce(F.sum(F.col("d") * F.col("dt")), F.lit(0.0)).alias("c"),
     )
     per = per.join(mt, "target").withColumn("n", F.sqrt(F.col("Mt") + 2 * F.col("a") + F.col("e")))
-    own = dev.where(F.col("member") == F.col("target")).select("target", "item", F.col("d").alias("dt"))
-    c = dev.join(own, ["target", "item"]).groupBy("target", "member").agg(F.sum(F.col("d") * F.col("dt")).alias("c"))
     tgt = per.where(F.col("member") == F.col("target")).select("target", F.col("a").alias("at"), F.col("n").alias("nt"))
-    out = per.join(tgt, "target").join(c, ["target", "member"], "left")
-    dot = F.col("Mt") + F.col("at") + F.col("a") + F.coalesce("c", F.lit(0.0))
+    out = per.join(tgt, "target")
+    dot = F.col("Mt") + F.col("at") + F.col("a") + F.col("c")
     return out.select("target", "member", F.try_divide(dot, F.col("nt") * F.col("n")).alias("similarity"))
 
 

@@ -35,9 +35,22 @@ def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> Da
     )
 
 
-def dense_index(keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Distinct values of ``key`` with their 0-based rank in ascending (byte) order."""
-    return with_row_position(keys.select(key).distinct(), [key], name)
+# Up to this many keys, positions are numbered by one window over all keys (one task,
+# no sampling job); above it, the distributed numbering of ``with_row_position`` runs.
+LOCAL_INDEX_ROWS = 1_000_000
+
+
+def dense_index(keys: DataFrame, key: str, name: str, size: int | None = None) -> DataFrame:
+    """Distinct values of ``key`` with their 0-based rank in ascending (byte) order.
+
+    ``size`` is the measured number of distinct keys when known; a small set is
+    numbered in one task, any other set without a single-task step.
+    """
+    distinct = keys.select(key).distinct()
+    if size is not None and size <= LOCAL_INDEX_ROWS:
+        w = Window.orderBy(key)
+        return distinct.select(key, (F.row_number().over(w) - F.lit(1)).cast("long").alias(name))
+    return with_row_position(distinct, [key], name)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, small_rows: int, how: str = "inner") -> DataFrame:

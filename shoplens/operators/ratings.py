@@ -72,18 +72,22 @@ class RatingModel:
         return self.Sm / self.n_items if self.n_items else 0.0
 
 
+def _materialise(df: DataFrame, on: bool) -> DataFrame:
+    return df.checkpoint(eager=True) if on else df
+
+
 def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
     """Statistics of the mean-filled matrix over ``cells`` (user, item, rating).
 
-    With ``materialise`` the cells are written to the shared checkpoint folder first:
-    the long lineage that produced them (joins, top filter) is cut, every later branch
-    reads the same stored cells, and a lost executor recomputes from there.
+    With ``materialise`` the cells, the item table and the user table are written to
+    the shared checkpoint folder as they are made: the long lineage that produced the
+    cells (joins, top filter) is cut, every later branch reads the same stored rows,
+    and a lost executor recomputes from there instead of from the raw tables.
     """
     spark = cells.sparkSession
-    cells = cells.select("user", "item", "rating")
     if materialise:
         checkpoint_root(spark)
-        cells = cells.checkpoint(eager=True)
+    cells = _materialise(cells.select("user", "item", "rating"), materialise)
     item_stats = cells.groupBy("item").agg(
         F.count(F.lit(1)).alias("raters"), F.avg("rating").alias("item_mean")
     )
@@ -98,9 +102,7 @@ def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
     Sm = float(scal["Sm"] or 0.0)
     Sc = float(scal["vm"] or 0.0) * n_items
     mbar = Sm / n_items if n_items else 0.0
-    items = dense_index(item_stats, "item", "item_idx").join(item_stats, "item")
-    user_idx = dense_index(cells, "user", "user_idx")
-    n_users = cells.select("user").distinct().count()
+    items = _materialise(dense_index(item_stats, "item", "item_idx", n_items).join(item_stats, "item"), materialise)
     dev = join_small(cells, items.select("item", "item_mean"), "item", n_items).withColumn(
         "d", F.col("rating") - F.col("item_mean")
     )
@@ -112,8 +114,11 @@ def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
         F.sum((F.col("item_mean") - F.lit(mbar)) * F.col("d")).alias("B"),
         F.count(F.lit(1)).alias("n_rated"),
     )
+    sums = _materialise(sums, materialise)
+    n_users = sums.count()
     users = (
-        sums.join(user_idx, "user")
+        dense_index(sums, "user", "user_idx", n_users)
+        .join(sums, "user")
         .withColumn("norm2", F.lit(M) + 2 * F.col("a") + F.col("e"))
         .withColumn("mu", F.lit(mbar) + F.col("D") / F.lit(I))
         .withColumn(
@@ -126,6 +131,7 @@ def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
             ),
         )
     )
+    users = _materialise(users, materialise)
     return RatingModel(cells, items, dev, users, n_users, n_items, M, Sm, Sc)
 
 

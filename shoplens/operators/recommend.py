@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.indexing import grid, join_small
 from shoplens.operators.ratings import RatingModel
-from shoplens.operators.similarity import user_co_sums
+from shoplens.operators.similarity import salted_self_join
 
 # Scores are ranked after rounding to this many digits so that values equal up to
 # floating-point noise tie, and ties then break by item id.
@@ -40,19 +40,30 @@ def unrated_grid(model: RatingModel, user_cols: list[str], item_extra: DataFrame
 
 
 def cosine_scores(model: RatingModel) -> DataFrame:
-    """score(u, i) for every unrated (u, i): cosine-weighted ratings of i's raters over raters_i."""
+    """score(u, i) for every unrated (u, i): cosine-weighted ratings of i's raters over raters_i.
+
+    The pair term T_ui = sum over raters v of i of c_uv r_vi / n_v is computed through
+    items instead of user pairs: T_ui = sum over j rated by u of d_uj W_ji with
+    W_ji = sum over users v who rated both j and i of d_vj r_vi / n_v. W costs the
+    square of each customer's item count, not the square of a popular product's buyer
+    count, so a product bought by a third of all customers adds no quadratic term.
+    """
     users = model.users.select("user", "a", F.sqrt("norm2").alias("n"))
-    rated = join_small(model.dev.select("user", "item", "rating"), users, "user", model.n_users)
+    rated = join_small(model.dev.select("user", "item", "rating", "d"), users, "user", model.n_users)
     per_item = rated.groupBy("item").agg(
         F.sum(F.col("rating") / F.col("n")).alias("P"),
         F.sum(F.col("a") * F.col("rating") / F.col("n")).alias("Q"),
     )
-    c = _both_directions(user_co_sums(model), "user_a", "user_b", ["c"])
+    sizes = model.users.select("user", F.col("n_rated").alias("size"))
+    both = salted_self_join(rated, "user", ["item:j", "d:dj"], ["item:i", "rating:ri", "n:nv"], sizes)
+    w = both.where(F.col("j") != F.col("i")).groupBy("j", "i").agg(
+        F.sum(F.col("dj") * F.col("ri") / F.col("nv")).alias("w")
+    )
     t = (
-        c.join(rated.select(F.col("user").alias("v"), "item", "rating", "n"), "v")
-        .groupBy("u", "item")
-        .agg(F.sum(F.col("c") * F.col("rating") / F.col("n")).alias("T"))
-        .withColumnRenamed("u", "user")
+        model.dev.select("user", F.col("item").alias("j"), "d")
+        .join(w, "j")
+        .groupBy("user", F.col("i").alias("item"))
+        .agg(F.sum(F.col("d") * F.col("w")).alias("T"))
     )
     g = unrated_grid(model, ["a", "norm2"], per_item)
     g = g.join(t, ["user", "item"], "left")

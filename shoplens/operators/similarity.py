@@ -61,6 +61,32 @@ def co_sums(
     return pairs.groupBy("member_a", "member_b").agg(F.sum(F.col("va") * F.col("vb")).alias("c"))
 
 
+def salted_self_join(
+    entries: DataFrame,
+    key: str,
+    left: list[str],
+    right: list[str],
+    key_sizes: DataFrame,
+    hot: int = HOT_KEY_MEMBERS,
+    max_salt: int = MAX_SALT,
+) -> DataFrame:
+    """Every ordered pair of rows of ``entries`` sharing ``key``, as (key, *left, *right).
+
+    ``left`` and ``right`` are (source column, output name) pairs written "src:out".
+    Salting as in ``co_sums``: a hot key's left rows spread over several buckets and
+    its right rows are copied to each, so no task holds all pairs of one hot key.
+    """
+    buckets = F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(hot)))).cast("int")
+    sized = entries.join(key_sizes.select(key, buckets.alias("_b")), key)
+
+    def cols(spec):
+        return [F.col(c.split(":")[0]).alias(c.split(":")[1]) for c in spec]
+
+    lhs = sized.select(F.col(key), F.pmod(F.xxhash64(*[F.col(c.split(":")[0]) for c in left]), F.col("_b")).cast("int").alias("_salt"), *cols(left))
+    rhs = sized.select(F.col(key), F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"), *cols(right))
+    return lhs.join(rhs, [key, "_salt"]).drop("_salt")
+
+
 def user_co_sums(model: RatingModel) -> DataFrame:
     """c(user_a, user_b) over co-rated items, a < b; pairs without a common item are absent."""
     sizes = model.items.select("item", F.col("raters").alias("size"))

@@ -18,8 +18,11 @@ class ClusterData:
     """Cluster relation and clustered cells of one ``OrderData``, materialised once.
 
     The expansion (target, member, item, rating) is the heaviest intermediate of the
-    library; it is written to the shared checkpoint folder so the similarity and score
-    branches read it instead of recomputing the self-join.
+    library. Every member with a cluster cell is a user of the rating model and every
+    cluster item is one of its items, so the expansion runs on their integer positions
+    (ids order like their positions) and ids are joined back only on outputs. The
+    expansion and the cluster similarities are written to the shared checkpoint folder
+    so the score branches read them instead of recomputing the self-joins.
     """
 
     def __init__(self, data: OrderData):
@@ -30,15 +33,40 @@ class ClusterData:
         targets = self.data.model.users.select("user")
         return cl.co_purchase_clusters(self.data.filtered, targets)
 
+    def _users(self, name: str, idx: str) -> DataFrame:
+        return self.data.model.users.select(F.col("user").alias(name), F.col("user_idx").alias(idx))
+
     @cached_property
     def cells(self) -> DataFrame:
-        cc = cl.clustered_cells(self.clusters, cl.distinct_row_cells(self.data.filtered))
+        """(target, member, item, rating) on integer positions."""
+        rel = (
+            self.clusters.join(self._users("target", "t"), "target")
+            .join(self._users("member", "m"), "member")
+            .select(F.col("t").alias("target"), F.col("m").alias("member"))
+        )
+        items = self.data.model.items.select("item", "item_idx")
+        member_cells = (
+            cl.distinct_row_cells(self.data.filtered)
+            .join(self._users("user", "uid"), "user")
+            .join(items, "item")
+            .select(F.col("uid").alias("user"), F.col("item_idx").alias("item"), "rating")
+        )
         checkpoint_root(self.data.spark)
-        return cc.checkpoint(eager=True)
+        return cl.clustered_cells(rel, member_cells).checkpoint(eager=True)
 
     @cached_property
     def cosine(self) -> DataFrame:
-        return cl.cluster_cosine(self.cells)
+        """(target, member, similarity) on integer positions."""
+        return cl.cluster_cosine(self.cells).checkpoint(eager=True)
+
+    def named_scores(self, scores: DataFrame) -> DataFrame:
+        """Map (user position, item position, score) back to ids."""
+        items = self.data.model.items.select(F.col("item_idx").alias("item"), F.col("item").alias("item_id"))
+        return (
+            scores.join(self._users("user_id", "user"), "user")
+            .join(items, "item")
+            .select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), "score")
+        )
 
 
 def clustered_recommendations(data: OrderData, method: str = "cosine", k: int = 2) -> DataFrame:
@@ -47,7 +75,7 @@ def clustered_recommendations(data: OrderData, method: str = "cosine", k: int =
         scores = cl.clustered_cosine_scores(c.cells, c.cosine)
     else:
         scores = cl.clustered_later_scores(c.cells)
-    return recommend_from_scores(data, scores, k)
+    return recommend_from_scores(data, c.named_scores(scores), k)
 
 
 def co_purchase_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -57,13 +85,19 @@ def co_purchase_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def clustered_rating_cells(spark: SparkSession, root: str) -> DataFrame:
     """Rating cells inside each customer's cluster (exact repeated rows counted once)."""
-    cc = ClusterData(OrderData(spark, root)).cells
-    return cc.select("target", "member", F.col("item").alias("product_id"), "rating")
+    c = ClusterData(OrderData(spark, root))
+    items = c.data.model.items.select(F.col("item_idx").alias("item"), F.col("item").alias("product_id"))
+    named = c.cells.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
+    return named.join(items, "item").select(
+        F.col("target_id").alias("target"), F.col("member_id").alias("member"), "product_id", "rating"
+    )
 
 
 def cluster_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine of each customer with every member of its cluster, from the cluster's own cells."""
-    return ClusterData(OrderData(spark, root)).cosine
+    c = ClusterData(OrderData(spark, root))
+    named = c.cosine.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
+    return named.select(F.col("target_id").alias("target"), F.col("member_id").alias("member"), "similarity")
 
 
 def recommend_clustered_cosine(spark: SparkSession, root: str, k: int = 2) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.catalog import category_translation, first_prices, mean_prices, translated_products
 from shoplens.operators.interactions import interactions_from_tables, top_filter
 from shoplens.operators.ratings import RatingModel, build_model, rating_cells
+from shoplens.session import checkpoint_root
 from shoplens.sources import Tables
 
 ITEM_NUMBER = 500
@@ -42,7 +43,11 @@ class OrderData:
 
     @cached_property
     def filtered(self) -> DataFrame:
-        return top_filter(self.interactions, self.item_number, self.user_number)
+        """Top-filtered interactions, written once to the shared checkpoint folder: every
+        job reads them several times (cells, clusters, sales rows), and they are bounded
+        by the two limits."""
+        checkpoint_root(self.spark)
+        return top_filter(self.interactions, self.item_number, self.user_number).checkpoint(eager=True)
 
     @cached_property
     def cells(self) -> DataFrame:
