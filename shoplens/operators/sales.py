@@ -33,9 +33,10 @@ def offers(sales: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def quota(n: Column, pct: Column) -> Column:
-    """Offers accepted out of n at pct percent: n * pct / 100 rounded half to even, except
-    exactly one when 0 < n < 5 and pct <= 10."""
-    regular = F.bround(n * pct / F.lit(100.0)).cast("long")
+    """Offers accepted out of n at pct percent: n * pct / 100 rounded half to even (in
+    decimal arithmetic, so halves are exact), except exactly one when 0 < n < 5 and pct <= 10."""
+    exact = (n * pct).cast("decimal(30,0)") / F.lit(100).cast("decimal(30,0)")
+    regular = F.bround(exact, 0).cast("long")
     return F.when((n > 0) & (n < 5) & (pct <= 10), F.lit(1).cast("long")).otherwise(regular)
 
 

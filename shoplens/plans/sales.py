@@ -8,6 +8,7 @@ from shoplens.operators import sales as sl
 from shoplens.operators.interactions import sales_rows
 from shoplens.plans.clusters import _fallback, best_offer
 from shoplens.plans.context import OrderData
+from shoplens.session import checkpoint_root
 
 ACCEPT_PCT = 10
 SEED = 7
@@ -37,7 +38,10 @@ def accepted_offers_sample(spark: SparkSession, root: str, pct: int = ACCEPT_PCT
 
 
 def _uplift(data: OrderData, pct: int, seed: int) -> DataFrame:
-    o = _offers(data)
+    """Offers feed both the offer counts and the draw; they are written once to the shared
+    checkpoint folder (at most one row per sale) so the recommender behind them runs once."""
+    checkpoint_root(data.spark)
+    o = _offers(data).checkpoint(eager=True)
     return sl.monthly_uplift(sl.monthly_revenue(_sales(data)), o, sl.accepted_offers(o, pct, seed), pct)
 
 

@@ -1,7 +1,15 @@
 """Table sources: declared schemas, checked reads and exact-repeat removal."""
 
 from shoplens.sources.schemas import COPY_KEYS, ORDER_TABLES, SCHEMAS
-from shoplens.sources.tables import SchemaMismatch, Tables, distinct_rows, read_table, table_path
+from shoplens.sources.tables import (
+    SchemaMismatch,
+    Tables,
+    distinct_rows,
+    read_basket_sheet,
+    read_csv_table,
+    read_table,
+    table_path,
+)
 
 __all__ = [
     "COPY_KEYS",
@@ -10,6 +18,8 @@ __all__ = [
     "SchemaMismatch",
     "Tables",
     "distinct_rows",
+    "read_basket_sheet",
+    "read_csv_table",
     "read_table",
     "table_path",
 ]

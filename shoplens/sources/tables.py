@@ -52,7 +52,7 @@ def distinct_rows(df: DataFrame, name: str, *cols: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables under one folder, each read once per session plan."""
+    """Lazy accessor for the tables under one folder; each table's reader is made once."""
 
     def __init__(self, spark: SparkSession, root: str, check: bool = True):
         self.spark = spark
@@ -67,3 +67,35 @@ class Tables:
 
     def distinct(self, name: str, *cols: str) -> DataFrame:
         return distinct_rows(self[name], name, *cols)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read table ``name`` from a header CSV export with its declared schema (no inference).
+
+    Columns must appear in the declared order; ids stay strings, so leading zeros of zip
+    code prefixes survive, and text keeps its surrounding white space.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_basket_sheet(spark: SparkSession, path: str, width: int = 20) -> DataFrame:
+    """Read headerless receipt rows (one basket per line, ``width`` cells, blanks allowed) into
+    the ``market_baskets`` shape: basket_no (line position) and goods (all cells, nulls kept).
+
+    ``basket_no`` is a unique increasing number in file order (split index in the high
+    bits, line within the split in the low bits), assigned without a single-task step.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
+    rows = spark.read.schema(schema).option("header", False).csv(path)
+    goods = F.array(*[F.col(f"c{i}") for i in range(width)])
+    return rows.select(F.monotonically_increasing_id().alias("basket_no"), goods.alias("goods"))
