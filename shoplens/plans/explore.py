@@ -97,3 +97,13 @@ def city_sales_normalised(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cheap monitoring counts: rows and estimated distinct customers and products per month."""
     return ex.approx_distinct_counts(OrderData(spark, root).interactions)
+
+
+def revenue_month_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per calendar month after 2016 as a report: one row per month ('MM'), one
+    revenue column per year ('YYYY'). The year list (a handful of values) is read from the
+    long table to name the pivot columns."""
+    data = OrderData(spark, root)
+    long = ex.revenue_by_year_month(data.tables["purchases"], data.tables["buyers"], data.lines)
+    years = [r["year"] for r in long.select("year").distinct().orderBy("year").collect()]
+    return long.groupBy("month").pivot("year", years).agg(F.sum("revenue")).orderBy("month")

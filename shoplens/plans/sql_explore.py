@@ -100,3 +100,15 @@ j AS (
   FROM p JOIN b ON p.customer_id = b.customer_id WHERE b.customer_city IS NOT NULL)
 SELECT city_key, customer_state, count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS persons
 FROM j GROUP BY city_key, customer_state"""
+
+REVENUE_MONTH_BY_YEAR_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchase_lines), p AS (SELECT DISTINCT * FROM purchases), b AS (SELECT DISTINCT * FROM buyers),
+j AS (
+  SELECT strftime(p.order_purchase_timestamp AT TIME ZONE 'UTC', '%Y') AS year,
+         strftime(p.order_purchase_timestamp AT TIME ZONE 'UTC', '%m') AS month, l.price
+  FROM l JOIN p ON l.order_id = p.order_id
+  WHERE p.customer_id IN (SELECT customer_id FROM b))
+SELECT month,
+  sum(price) FILTER (WHERE year = '2017') AS "2017",
+  sum(price) FILTER (WHERE year = '2018') AS "2018"
+FROM j WHERE year > '2016' GROUP BY month"""
