@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import clusters as cl
 from shoplens.operators import recommend as rc
-from shoplens.plans.context import OrderData
+from shoplens.plans.context import OrderData, order_data
 from shoplens.plans.recommendations import bought_items, recommend_from_scores
 from shoplens.session import checkpoint_root
 
@@ -69,8 +69,15 @@ class ClusterData:
         )
 
 
+def cluster_data(data: OrderData) -> ClusterData:
+    """The ``ClusterData`` of ``data``, made once so its materialised tables are shared."""
+    if getattr(data, "_clusters", None) is None:
+        data._clusters = ClusterData(data)
+    return data._clusters
+
+
 def clustered_recommendations(data: OrderData, method: str = "cosine", k: int = 2) -> DataFrame:
-    c = ClusterData(data)
+    c = cluster_data(data)
     if method == "cosine":
         scores = cl.clustered_cosine_scores(c.cells, c.cosine)
     else:
@@ -80,12 +87,12 @@ def clustered_recommendations(data: OrderData, method: str = "cosine", k: int =
 
 def co_purchase_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's co-purchase neighbourhood with the number of shared products."""
-    return ClusterData(OrderData(spark, root)).clusters
+    return cluster_data(order_data(spark, root)).clusters
 
 
 def clustered_rating_cells(spark: SparkSession, root: str) -> DataFrame:
     """Rating cells inside each customer's cluster (exact repeated rows counted once)."""
-    c = ClusterData(OrderData(spark, root))
+    c = cluster_data(order_data(spark, root))
     items = c.data.model.items.select(F.col("item_idx").alias("item"), F.col("item").alias("product_id"))
     named = c.cells.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
     return named.join(items, "item").select(
@@ -95,19 +102,19 @@ def clustered_rating_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine of each customer with every member of its cluster, from the cluster's own cells."""
-    c = ClusterData(OrderData(spark, root))
+    c = cluster_data(order_data(spark, root))
     named = c.cosine.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
     return named.select(F.col("target_id").alias("target"), F.col("member_id").alias("member"), "similarity")
 
 
 def recommend_clustered_cosine(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Top-k unrated products per customer scored inside its co-purchase cluster."""
-    return clustered_recommendations(OrderData(spark, root), "cosine", k)
+    return clustered_recommendations(order_data(spark, root), "cosine", k)
 
 
 def recommend_clustered_itr(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Top-k unrated cluster products per customer weighted by rounded-up upper-triangular ITR."""
-    return clustered_recommendations(OrderData(spark, root), "itr", k)
+    return clustered_recommendations(order_data(spark, root), "itr", k)
 
 
 def with_fallback(clustered: DataFrame, plain: DataFrame) -> DataFrame:
@@ -125,12 +132,12 @@ def _fallback(data: OrderData) -> DataFrame:
 
 def recommend_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Clustered recommendations, falling back to plain ones where the cluster gives none."""
-    return _fallback(OrderData(spark, root))
+    return _fallback(order_data(spark, root))
 
 
 def top_recommended_price(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, product and price of the best recommendation (cluster first, plain fallback)."""
-    return best_offer(_fallback(OrderData(spark, root)))
+    return best_offer(_fallback(order_data(spark, root)))
 
 
 def best_offer(fallback: DataFrame) -> DataFrame:
@@ -166,12 +173,12 @@ def category_hits(data: OrderData) -> DataFrame:
 
 def category_hits_per_user(spark: SparkSession, root: str) -> DataFrame:
     """How many plain and clustered recommendations fall in a category the customer bought."""
-    return category_hits(OrderData(spark, root))
+    return category_hits(order_data(spark, root))
 
 
 def category_hit_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals of category hits over all customers, plain against clustered."""
-    h = category_hits(OrderData(spark, root))
+    h = category_hits(order_data(spark, root))
     return h.agg(
         F.count(F.lit(1)).alias("users"),
         *[F.sum(c).cast("long").alias(c) for c in ["plain_recs", "plain_hits", "cluster_recs", "cluster_hits"]],
@@ -181,7 +188,7 @@ def category_hit_totals(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_display(spark: SparkSession, root: str) -> DataFrame:
     """Bought items, plain and clustered recommendations in one display table with
     whole-number value and price (truncated for bought and plain, rounded half-even for cluster)."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     b = bought_items(data, 2).select(
         "customer_unique_id", F.lit("bought").alias("section"), "product_id",
         F.col("product_category_name").alias("category"), F.col("rating").alias("v"), "price",

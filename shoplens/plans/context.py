@@ -8,6 +8,7 @@ sees one plan per output and prunes everything else.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,37 @@ class OrderData:
         return first_prices(self.lines, self.model.items, self.model.n_items)
 
 
+_SHARED: dict[tuple, OrderData] = {}
+
+
+def _fingerprint(root: str) -> tuple | None:
+    """Sizes and modification times of the stored tables, or None when the folder is not a
+    local path (then nothing is shared, since a change could not be noticed)."""
+    if not os.path.isdir(root):
+        return None
+    out = []
+    for name in sorted(os.listdir(root)):
+        path = os.path.join(root, name)
+        st = os.stat(path)
+        out.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(out)
+
+
+def order_data(
+    spark: SparkSession, root: str, item_number: int | None = ITEM_NUMBER, user_number: int | None = USER_NUMBER
+) -> OrderData:
+    """The ``OrderData`` of (session, folder, limits), made once and shared by every job of
+    the session, so the filtered interactions and the rating model are materialised once
+    per run. A change of any stored table (size or modification time) makes a new one."""
+    fp = _fingerprint(root)
+    if fp is None:
+        return OrderData(spark, root, item_number, user_number)
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, item_number, user_number, fp)
+    if key not in _SHARED:
+        _SHARED[key] = OrderData(spark, root, item_number, user_number)
+    return _SHARED[key]
+
+
 def as_customer_item(df: DataFrame) -> DataFrame:
     """Rename the neutral ``user`` / ``item`` columns to customer and product ids."""
     out = df

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import interactions as ops
 from shoplens.operators import ratings as rt
-from shoplens.operators.indexing import dense_index
 from shoplens.operators.interactions import INTERACTION_COLUMNS
-from shoplens.plans.context import OrderData, as_customer_item
+from shoplens.plans.context import as_customer_item, order_data
 from shoplens.plans.storage import read_back, run_folder, write_by_month, write_table
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Interaction table (who bought which product when, at what price, with what score),
     written partitioned by purchase year and month and read back from there."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     path = run_folder(spark, "interactions")
     write_by_month(data.interactions, path)
     return read_back(spark, path, INTERACTION_COLUMNS)
@@ -28,12 +27,12 @@ def build_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def top_filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Interactions of the 500 most bought products and, among them, the 1000 most active customers."""
-    return OrderData(spark, root).filtered
+    return order_data(spark, root).filtered
 
 
 def build_rating_cells(spark: SparkSession, root: str) -> DataFrame:
     """Sparse customer-by-product cells: mean review score per pair, stored as a long table."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     path = run_folder(spark, "rating-cells")
     write_table(as_customer_item(data.cells), path)
     return read_back(spark, path, ["customer_unique_id", "product_id", "rating"])
@@ -41,55 +40,55 @@ def build_rating_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def item_rating_means(spark: SparkSession, root: str) -> DataFrame:
     """Per product: number of raters and mean of their cell ratings (the fill value)."""
-    m = OrderData(spark, root).model
+    m = order_data(spark, root).model
     return as_customer_item(m.items.select("item", "raters", "item_mean"))
 
 
 def user_index(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of every rating customer in byte order of the id."""
-    m = OrderData(spark, root).model
+    m = order_data(spark, root).model
     return m.users.select(F.col("user").alias("customer_unique_id"), F.col("user_idx").cast("int").alias("customer_idx"))
 
 
 def category_translation(spark: SparkSession, root: str) -> DataFrame:
     """Portuguese category name to English name."""
-    return OrderData(spark, root).translation
+    return order_data(spark, root).translation
 
 
 def translated_product_categories(spark: SparkSession, root: str) -> DataFrame:
     """Every product with Portuguese and English category (nulls kept)."""
-    return OrderData(spark, root).products_en
+    return order_data(spark, root).products_en
 
 
 def imputed_rating_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Dense customer-by-product matrix, unrated cells filled with the product's mean rating."""
-    return as_customer_item(rt.imputed_matrix(OrderData(spark, root).model))
+    return as_customer_item(rt.imputed_matrix(order_data(spark, root).model))
 
 
 def zero_filled_rating_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Dense customer-by-product matrix with zeros in unrated cells."""
-    return as_customer_item(rt.zero_filled_matrix(OrderData(spark, root).model))
+    return as_customer_item(rt.zero_filled_matrix(order_data(spark, root).model))
 
 
 def user_mean_imputed_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Dense matrix whose unrated cells take the customer's own mean rating."""
-    return as_customer_item(rt.user_mean_filled_matrix(OrderData(spark, root).model))
+    return as_customer_item(rt.user_mean_filled_matrix(order_data(spark, root).model))
 
 
 def user_mean_centred_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Mean-filled matrix minus each customer's mean entry."""
-    return as_customer_item(rt.user_centred_matrix(OrderData(spark, root).model))
+    return as_customer_item(rt.user_centred_matrix(order_data(spark, root).model))
 
 
 def item_mean_centred_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Deviation of every cell from its product's mean rating."""
-    m = OrderData(spark, root).model
+    m = order_data(spark, root).model
     return as_customer_item(m.dev.select("user", "item", F.col("d").alias("deviation")))
 
 
 def missing_raters_per_item(spark: SparkSession, root: str) -> DataFrame:
     """Per product: raters and customers of the matrix who did not rate it."""
-    m = OrderData(spark, root).model
+    m = order_data(spark, root).model
     return as_customer_item(
         m.items.select("item", "raters", (F.lit(m.n_users) - F.col("raters")).cast("long").alias("missing"))
     )
@@ -97,12 +96,12 @@ def missing_raters_per_item(spark: SparkSession, root: str) -> DataFrame:
 
 def min_max_normalised_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Mean-filled matrix scaled to [0, 1] by its min and max, with the inverse mapping."""
-    return as_customer_item(rt.min_max_normalised(OrderData(spark, root).model))
+    return as_customer_item(rt.min_max_normalised(order_data(spark, root).model))
 
 
 def rating_cell_sums(spark: SparkSession, root: str) -> DataFrame:
     """Cells holding the sum and count of review scores instead of their mean."""
-    return rt.rating_cell_sums(OrderData(spark, root).filtered)
+    return rt.rating_cell_sums(order_data(spark, root).filtered)
 
 
 def interactions_for_year(spark: SparkSession, root: str, year: int = 2017) -> DataFrame:
@@ -111,24 +110,24 @@ def interactions_for_year(spark: SparkSession, root: str, year: int = 2017) -> D
 
     lo = datetime(year, 1, 1, tzinfo=timezone.utc)
     hi = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
-    i = OrderData(spark, root).interactions
+    i = order_data(spark, root).interactions
     ts = F.col("order_purchase_timestamp")
     return i.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
 
 
 def first_rows_customer_sample(spark: SparkSession, root: str, n_rows: int = 2000) -> DataFrame:
     """All interaction rows of the customers found in the first ``n_rows`` rows."""
-    return ops.first_rows_customer_sample(OrderData(spark, root).interactions, n_rows)
+    return ops.first_rows_customer_sample(order_data(spark, root).interactions, n_rows)
 
 
 def last_occurrence_codes(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes for customer and product ids: last row position of each id."""
-    return ops.last_occurrence_codes(OrderData(spark, root).interactions)
+    return ops.last_occurrence_codes(order_data(spark, root).interactions)
 
 
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct customers and distinct products before and after the top filter."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
 
     def summary(df: DataFrame, stage: str) -> DataFrame:
         return df.agg(
@@ -139,9 +138,3 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
         )
 
     return summary(data.interactions, "interactions").unionByName(summary(data.filtered, "filtered"))
-
-
-def user_index_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Positions of customers of the filtered interactions (cells only)."""
-    data = OrderData(spark, root)
-    return dense_index(data.cells.select(F.col("user").alias("customer_unique_id")), "customer_unique_id", "customer_idx")

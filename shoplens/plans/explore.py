@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import explore as ex
-from shoplens.plans.context import OrderData
+from shoplens.plans.context import OrderData, order_data
 
 RAW_TABLES = ("purchases", "buyers", "purchase_lines", "products", "reviews")
 
 
 def null_counts_per_column(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per column of the five raw order tables (every stored row counts)."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     out = None
     for name in RAW_TABLES:
         part = ex.null_counts(data.tables[name], name)
@@ -23,47 +23,47 @@ def null_counts_per_column(spark: SparkSession, root: str) -> DataFrame:
 
 def lines_per_order_histogram(spark: SparkSession, root: str) -> DataFrame:
     """How many orders have each number of lines, and how many lines those orders hold."""
-    return ex.lines_per_order(OrderData(spark, root).lines)
+    return ex.lines_per_order(order_data(spark, root).lines)
 
 
 def top_line_count_share(spark: SparkSession, root: str) -> DataFrame:
     """Share in lines of each of the seven order sizes holding most lines."""
-    return ex.top_share(ex.lines_per_order(OrderData(spark, root).lines), 7)
+    return ex.top_share(ex.lines_per_order(order_data(spark, root).lines), 7)
 
 
 def top_customers_by_orders(spark: SparkSession, root: str) -> DataFrame:
     """The thirty persons with most customer accounts (one account per order)."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.top_accounts(data.tables["buyers"], 30)
 
 
 def review_score_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Number of reviews per score (exact repeats once, null scores not counted)."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.score_histogram(data.tables.distinct("reviews", "order_id", "review_id", "review_score"))
 
 
 def sales_totals(spark: SparkSession, root: str) -> DataFrame:
     """Earnings, freight and price totals over lines of products present in the interactions."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.sales_totals(data.lines, data.interactions)
 
 
 def revenue_by_year_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and freight per year and month after 2016 (text year and two-digit month)."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.revenue_by_year_month(data.tables["purchases"], data.tables["buyers"], data.lines)
 
 
 def city_category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sold lines per customer city and English product category."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.city_category_sales(data.tables["purchases"], data.tables["buyers"], data.lines, data.products_en)
 
 
 def top_category_per_city(spark: SparkSession, root: str) -> DataFrame:
     """The best-selling English category of each customer city."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.top_category_per_city(
         ex.city_category_sales(data.tables["purchases"], data.tables["buyers"], data.lines, data.products_en)
     )
@@ -77,7 +77,7 @@ def first_order_id(data: OrderData) -> str | None:
 
 def order_drilldown(spark: SparkSession, root: str, order_id: str | None = None) -> DataFrame:
     """Every line of one order with product category and price, and the order's review scores."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     oid = order_id if order_id is not None else first_order_id(data)
     reviews = data.tables.distinct("reviews", "order_id", "review_id", "review_score")
     return ex.order_drilldown(oid or "", data.lines, data.tables["products"], reviews)
@@ -85,25 +85,25 @@ def order_drilldown(spark: SparkSession, root: str, order_id: str | None = None)
 
 def product_value_per_line(spark: SparkSession, root: str) -> DataFrame:
     """Value of each sold line net of freight."""
-    return ex.product_value(OrderData(spark, root).lines)
+    return ex.product_value(order_data(spark, root).lines)
 
 
 def city_sales_normalised(spark: SparkSession, root: str) -> DataFrame:
     """Orders and persons per city after folding accents, case and spacing of city names."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return ex.city_sales_normalised(data.tables["purchases"], data.tables["buyers"])
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cheap monitoring counts: rows and estimated distinct customers and products per month."""
-    return ex.approx_distinct_counts(OrderData(spark, root).interactions)
+    return ex.approx_distinct_counts(order_data(spark, root).interactions)
 
 
 def revenue_month_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per calendar month after 2016 as a report: one row per month ('MM'), one
     revenue column per year ('YYYY'). The year list (a handful of values) is read from the
     long table to name the pivot columns."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     long = ex.revenue_by_year_month(data.tables["purchases"], data.tables["buyers"], data.lines)
     years = [r["year"] for r in long.select("year").distinct().orderBy("year").collect()]
     return long.groupBy("month").pivot("year", years).agg(F.sum("revenue")).orderBy("month")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import sales as sl
 from shoplens.operators.interactions import sales_rows
 from shoplens.plans.clusters import _fallback, best_offer
-from shoplens.plans.context import OrderData
+from shoplens.plans.context import OrderData, order_data
 from shoplens.session import checkpoint_root
 
 ACCEPT_PCT = 10
@@ -24,17 +24,17 @@ def _offers(data: OrderData) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and number of sales per month of 2017 and 2018 (one sale per customer and product)."""
-    return sl.monthly_revenue(_sales(OrderData(spark, root)))
+    return sl.monthly_revenue(_sales(order_data(spark, root)))
 
 
 def monthly_purchasers(spark: SparkSession, root: str) -> DataFrame:
     """Customers buying in each month of 2017 and 2018, with their number of sales there."""
-    return sl.monthly_purchasers(_sales(OrderData(spark, root)))
+    return sl.monthly_purchasers(_sales(order_data(spark, root)))
 
 
 def accepted_offers_sample(spark: SparkSession, root: str, pct: int = ACCEPT_PCT, seed: int = SEED) -> DataFrame:
     """A reproducible random pct share of each month's recommendation offers."""
-    return sl.accepted_offers(_offers(OrderData(spark, root)), pct, seed)
+    return sl.accepted_offers(_offers(order_data(spark, root)), pct, seed)
 
 
 def _uplift(data: OrderData, pct: int, seed: int) -> DataFrame:
@@ -47,15 +47,15 @@ def _uplift(data: OrderData, pct: int, seed: int) -> DataFrame:
 
 def monthly_uplift(spark: SparkSession, root: str, pct: int = ACCEPT_PCT, seed: int = SEED) -> DataFrame:
     """Monthly revenue with the amount the accepted offers add, as a percentage and a new total."""
-    return _uplift(OrderData(spark, root), pct, seed)
+    return _uplift(order_data(spark, root), pct, seed)
 
 
 def uplift_report(spark: SparkSession, root: str, pct: int = ACCEPT_PCT, seed: int = SEED) -> DataFrame:
     """Revenue before ('revenue') and after ('profit') recommendations per month, with percent text."""
-    return sl.uplift_report(_uplift(OrderData(spark, root), pct, seed))
+    return sl.uplift_report(_uplift(order_data(spark, root), pct, seed))
 
 
 def expected_uplift_by_percentage(spark: SparkSession, root: str) -> DataFrame:
     """Expected monthly uplift for acceptance percentages 0, 10, ..., 100."""
-    data = OrderData(spark, root)
+    data = order_data(spark, root)
     return sl.expected_uplift(sl.monthly_revenue(_sales(data)), _offers(data))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from shoplens.plans.context import OrderData
+from shoplens.plans.context import order_data
 from shoplens.plans.storage import run_folder
 
 CELL_KEY = ["customer_unique_id", "product_id"]
@@ -96,7 +96,7 @@ def rating_cells_upsert(spark: SparkSession, root: str, cutoff: datetime | None
     """Cells stored for rows before ``cutoff``, then the later period merged in (twice, the
     second merge being a no-op); returns the merged cells with their mean rating."""
     cut = cutoff or datetime(2018, 6, 1, tzinfo=timezone.utc)
-    interactions = OrderData(spark, root).interactions
+    interactions = order_data(spark, root).interactions
     store = CellStore(spark, run_folder(spark, "cell-store"))
     store.create(period_sums(interactions, None, cut), f"before {cut.isoformat()}")
     later = period_sums(interactions, cut, None)
