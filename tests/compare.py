@@ -58,15 +58,39 @@ def canon(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[bool, str]:
+    """Equal as multisets; doubles agree to about ``digits`` decimals.
+
+    Rows are sorted on values rounded coarser than the tolerance and then compared
+    pairwise with a tolerance, so a value lying on a rounding boundary (two sums that
+    differ in the last bit) does not count as a difference.
+    """
     cols, drows = rows_of_duck(con, sql)
     if list(cols) != list(spark_df.columns):
         return False, f"columns differ: spark {spark_df.columns} duck {cols}"
-    srows = canon(rows_of_spark(spark_df), digits)
-    drows = canon(drows, digits)
+    raw_s = rows_of_spark(spark_df)
+    srows, drows_c = canon(raw_s, digits - 2), canon(drows, digits - 2)
+    if len(srows) == len(drows_c):
+        sfull = sorted((tuple(_norm(v, 12) for v in r) for r in raw_s), key=lambda t: _key(t, digits - 2))
+        dfull = sorted((tuple(_norm(v, 12) for v in r) for r in drows), key=lambda t: _key(t, digits - 2))
+        if all(_close(a, b, 10.0 ** -digits) for a, b in zip(sfull, dfull)):
+            return True, f"{len(sfull)} rows equal"
+    srows, drows = canon(raw_s, digits), canon(drows, digits)
     if srows == drows:
         return True, f"{len(srows)} rows equal"
     ss, ds = set(srows), set(drows)
     only_s = [r for r in srows if r not in ds][:3]
     only_d = [r for r in drows if r not in ss][:3]
     return False, f"spark {len(srows)} rows, duck {len(drows)} rows; only spark {only_s}; only duck {only_d}"
+
+
+def _key(t, digits):
+    return tuple((x is None, str(type(x)), str(_norm(x, digits) if isinstance(x, float) else x)) for x in t)
