@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.similarity import co_sums
+from shoplens.operators.similarity import co_sums, unit_interval
 
 
 def bought_pairs(filtered: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def cluster_cosine(cc: DataFrame) -> DataFrame:
     tgt = per.where(F.col("member") == F.col("target")).select("target", F.col("a").alias("at"), F.col("n").alias("nt"))
     out = per.join(tgt, "target")
     dot = F.col("Mt") + F.col("at") + F.col("a") + F.col("c")
-    return out.select("target", "member", F.try_divide(dot, F.col("nt") * F.col("n")).alias("similarity"))
+    sim = unit_interval(F.try_divide(dot, F.col("nt") * F.col("n")))
+    return out.select("target", "member", sim.alias("similarity"))
 
 
 def _cluster_items(cc: DataFrame) -> DataFrame:

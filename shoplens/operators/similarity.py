@@ -104,9 +104,14 @@ def user_pairs(model: RatingModel) -> DataFrame:
     return pairs.join(c, ["user_a", "user_b"], "left").withColumn("c", F.coalesce("c", F.lit(0.0)))
 
 
+def unit_interval(x: Column) -> Column:
+    """Clamp a cosine to [-1, 1] (floating-point noise can step just outside); null stays null."""
+    return F.when(x > F.lit(1.0), F.lit(1.0)).when(x < F.lit(-1.0), F.lit(-1.0)).otherwise(x)
+
+
 def _cosine(model: RatingModel) -> Column:
     dot = F.lit(model.M) + F.col("a_a") + F.col("b_a") + F.col("c")
-    return F.try_divide(dot, F.sqrt(F.col("a_norm2") * F.col("b_norm2")))
+    return unit_interval(F.try_divide(dot, F.sqrt(F.col("a_norm2") * F.col("b_norm2"))))
 
 
 def _nonzero_ratio(num: Column, den: Column) -> Column:
@@ -117,11 +122,11 @@ def _adjusted(model: RatingModel) -> Column:
     I = float(model.n_items or 1)
     num = F.lit(model.Sc) + F.col("a_B") + F.col("b_B") + F.col("c") - F.col("a_D") * F.col("b_D") / F.lit(I)
     den = F.lit(I) * F.col("a_sigma") * F.col("b_sigma")
-    return _nonzero_ratio(num, den)
+    return unit_interval(_nonzero_ratio(num, den))
 
 
 def _item_centred() -> Column:
-    return _nonzero_ratio(F.col("c"), F.sqrt(F.col("a_e") * F.col("b_e")))
+    return unit_interval(_nonzero_ratio(F.col("c"), F.sqrt(F.col("a_e") * F.col("b_e"))))
 
 
 def _triangle() -> Column:

@@ -201,12 +201,15 @@ def recommendation_display(spark: SparkSession, root: str) -> DataFrame:
         "customer_unique_id", F.lit("cluster").alias("section"), "product_id",
         F.col("product_category_name").alias("category"), F.col("score").alias("v"), "price",
     )
+    # Whole numbers are taken from values first rounded to 9 decimals: a score that is 5
+    # up to floating-point noise shows as 5 whichever way the noise went.
     trunc = b.unionByName(p).select(
         "customer_unique_id", "section", "product_id", "category",
-        F.col("v").cast("int").alias("shown_value"), F.col("price").cast("int").alias("shown_price"),
+        F.bround("v", 9).cast("int").alias("shown_value"), F.bround("price", 9).cast("int").alias("shown_price"),
     )
     rounded = c.select(
         "customer_unique_id", "section", "product_id", "category",
-        F.bround("v").cast("int").alias("shown_value"), F.bround("price").cast("int").alias("shown_price"),
+        F.bround(F.bround("v", 9)).cast("int").alias("shown_value"),
+        F.bround(F.bround("price", 9)).cast("int").alias("shown_price"),
     )
     return trunc.unionByName(rounded)

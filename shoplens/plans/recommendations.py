@@ -78,7 +78,8 @@ def unrated_item_scores_itr(spark: SparkSession, root: str) -> DataFrame:
 def rounded_inferred_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Cosine scores with a whole-star inferred rating (halves to even)."""
     s = rc.cosine_scores(order_data(spark, root).model)
-    return as_customer_item(s.withColumn("inferred_rating", round_half_even("score").cast("int")))
+    whole = round_half_even(round_half_even("score", 9)).cast("int")
+    return as_customer_item(s.withColumn("inferred_rating", whole))
 
 
 def recommend_from_scores(data: OrderData, scores: DataFrame, k: int = 2) -> DataFrame:

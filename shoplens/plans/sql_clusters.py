@@ -91,3 +91,56 @@ SELECT customer_unique_id, product_id, price, mode FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY round(score, 9) DESC, product_id) AS k FROM fb)
 WHERE k = 1"""
 )
+
+_HITS = """,
+bought2 AS (
+  SELECT c.u AS customer_unique_id, tr.en AS cat,
+    row_number() OVER (PARTITION BY c.u ORDER BY round(c.r, 9) DESC, c.i) AS k
+  FROM cells c JOIN products p ON p.product_id = c.i
+  LEFT JOIN tr ON tr.product_category_name = p.product_category_name),
+cats AS (SELECT DISTINCT customer_unique_id, cat FROM bought2 WHERE k <= 2 AND cat IS NOT NULL),
+ph AS (
+  SELECT r.customer_unique_id, count(*) AS recs, count(c.cat) AS hits
+  FROM prec r LEFT JOIN cats c ON c.customer_unique_id = r.customer_unique_id AND c.cat = r.product_category_name
+  GROUP BY r.customer_unique_id),
+ch AS (
+  SELECT r.customer_unique_id, count(*) AS recs, count(c.cat) AS hits
+  FROM crec r LEFT JOIN cats c ON c.customer_unique_id = r.customer_unique_id AND c.cat = r.product_category_name
+  GROUP BY r.customer_unique_id),
+hits AS (
+  SELECT us.u AS customer_unique_id,
+    CAST(coalesce(ph.recs, 0) AS INTEGER) AS plain_recs, CAST(coalesce(ph.hits, 0) AS INTEGER) AS plain_hits,
+    CAST(coalesce(ch.recs, 0) AS INTEGER) AS cluster_recs, CAST(coalesce(ch.hits, 0) AS INTEGER) AS cluster_hits
+  FROM users us LEFT JOIN ph ON ph.customer_unique_id = us.u LEFT JOIN ch ON ch.customer_unique_id = us.u)
+"""
+
+CATEGORY_HITS_PER_USER_SQL = with_clusters(
+    FALLBACK_CTES + _HITS + "SELECT customer_unique_id, plain_recs, plain_hits, cluster_recs, cluster_hits FROM hits"
+)
+
+CATEGORY_HIT_TOTALS_SQL = with_clusters(
+    FALLBACK_CTES
+    + _HITS
+    + """SELECT count(*) AS users, CAST(sum(plain_recs) AS BIGINT) AS plain_recs, CAST(sum(plain_hits) AS BIGINT) AS plain_hits,
+  CAST(sum(cluster_recs) AS BIGINT) AS cluster_recs, CAST(sum(cluster_hits) AS BIGINT) AS cluster_hits FROM hits"""
+)
+
+RECOMMENDATION_DISPLAY_SQL = with_clusters(
+    FALLBACK_CTES
+    + """,
+bought3 AS (
+  SELECT c.u AS customer_unique_id, c.i AS product_id, tr.en AS category, c.r AS v, fp.price,
+    row_number() OVER (PARTITION BY c.u ORDER BY round(c.r, 9) DESC, c.i) AS k
+  FROM cells c JOIN products p ON p.product_id = c.i
+  LEFT JOIN tr ON tr.product_category_name = p.product_category_name
+  LEFT JOIN first_price fp ON fp.product_id = c.i)
+SELECT customer_unique_id, 'bought' AS section, product_id, category,
+  CAST(trunc(round(v, 9)) AS INTEGER) AS shown_value, CAST(trunc(round(price, 9)) AS INTEGER) AS shown_price
+FROM bought3 WHERE k <= 2
+UNION ALL
+SELECT customer_unique_id, 'plain', product_id, product_category_name,
+  CAST(trunc(round(score, 9)) AS INTEGER), CAST(trunc(round(price, 9)) AS INTEGER) FROM prec
+UNION ALL
+SELECT customer_unique_id, 'cluster', product_id, product_category_name,
+  CAST(round_even(round(score, 9), 0) AS INTEGER), CAST(round_even(round(price, 9), 0) AS INTEGER) FROM crec"""
+)

@@ -125,3 +125,38 @@ DISTINCT_COUNTS_SQL = with_base(
 UNION ALL
 SELECT 'filtered', count(*), count(DISTINCT customer_unique_id), count(DISTINCT product_id) FROM filtered"""
 )
+
+RATING_CELLS_UPSERT_SQL = with_base(
+    """SELECT customer_unique_id, product_id, CAST(sum(review_score) AS BIGINT) AS score_sum,
+  count(*) AS rated_rows, sum(review_score) / count(*) AS rating
+FROM interactions WHERE review_score IS NOT NULL GROUP BY customer_unique_id, product_id"""
+)
+
+
+def _load_row(table: str, parent: str | None = None, key: str | None = None) -> str:
+    orphans = "0"
+    if parent:
+        orphans = (
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) c "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{key}))"
+        )
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS rows_distinct, CAST({orphans} AS BIGINT) AS orphans"
+    )
+
+
+LOAD_MARKETPLACE_TABLES_SQL = (
+    "SELECT table_name, rows_read, rows_distinct, orphans, rows_distinct - orphans AS rows_kept FROM (\n"
+    + "\nUNION ALL\n".join(
+        [
+            _load_row("purchases", "buyers", "customer_id"),
+            _load_row("buyers"),
+            _load_row("purchase_lines", "purchases", "order_id"),
+            _load_row("products"),
+            _load_row("reviews", "purchases", "order_id"),
+            _load_row("category_names"),
+        ]
+    )
+    + ")"
+)

@@ -109,7 +109,7 @@ UNRATED_ITEM_SCORES_ITR_SQL = with_scores(
     "SELECT u AS customer_unique_id, i AS product_id, score FROM later_scores"
 )
 ROUNDED_INFERRED_RATINGS_SQL = with_scores(
-    """SELECT u AS customer_unique_id, i AS product_id, score, CAST(round_even(score, 0) AS INTEGER) AS inferred_rating
+    """SELECT u AS customer_unique_id, i AS product_id, score, CAST(round_even(round(score, 9), 0) AS INTEGER) AS inferred_rating
 FROM cos_scores"""
 )
 RECOMMEND_TOP_K_COSINE_SQL = with_scores(_top2("cos_scores"))
@@ -168,3 +168,8 @@ isims AS (
   FROM ipairs p JOIN inorm na ON na.i = p.ia JOIN inorm nb ON nb.i = p.ib)
 SELECT ia AS item_a, ib AS item_b, triangle, urp, triangle * urp AS itr FROM isims"""
 )
+
+# Position 0 is the customer whose id sorts first among the rating customers.
+RECOMMEND_FOR_CUSTOMER_SQL = with_scores(
+    f"""SELECT * FROM ({_top2("cos_scores")}) WHERE customer_unique_id = (SELECT min(u) FROM users)"""
+)

@@ -33,7 +33,7 @@ sc AS (
   SELECT d.u, d.i, sum(t.s * c.r) / m.raters AS score
   FROM tdense d JOIN tm m ON m.i = d.i JOIN tc c ON c.i = d.i JOIN tsim t ON t.ua = d.u AND t.ub = c.u
   WHERE NOT d.rated GROUP BY d.u, d.i, m.raters)
-SELECT user_name, title, score, CAST(round_even(score, 0) AS INTEGER) AS inferred_rating FROM (
+SELECT user_name, title, score, CAST(round_even(round(score, 9), 0) AS INTEGER) AS inferred_rating FROM (
   SELECT u AS user_name, i AS title, score,
     row_number() OVER (PARTITION BY u ORDER BY round(score, 9) DESC, i) AS k FROM sc)
 WHERE k <= 2"""
