@@ -40,7 +40,31 @@ class OrderData:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return interactions_from_tables(self.tables)
+        """The interaction table, written once partitioned by purchase year and month and read
+        back: every later job scans the narrow stored table (columns pruned, filters pushed
+        to row groups) instead of repeating the three shuffle joins, and the top filter's
+        two passes over it read files, not a recomputed join."""
+        from shoplens.operators.interactions import INTERACTION_COLUMNS
+        from shoplens.plans.storage import read_back, run_folder, write_by_month
+
+        path = run_folder(self.spark, "interactions")
+        write_by_month(interactions_from_tables(self.tables), path)
+        self.interactions_path = path
+        return read_back(self.spark, path, INTERACTION_COLUMNS)
+
+    def interactions_of_year(self, year: int) -> DataFrame:
+        """Interaction rows purchased in ``year`` (UTC): the year's partition folders only,
+        with the exact half-open time range applied on top."""
+        from datetime import datetime, timezone
+
+        from shoplens.operators.interactions import INTERACTION_COLUMNS
+
+        self.interactions
+        lo = datetime(year, 1, 1, tzinfo=timezone.utc)
+        hi = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
+        ts = F.col("order_purchase_timestamp")
+        rows = self.spark.read.parquet(self.interactions_path).where(F.col("purchase_year") == F.lit(year))
+        return rows.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).select(*INTERACTION_COLUMNS)
 
     @cached_property
     def filtered(self) -> DataFrame:
@@ -86,7 +110,7 @@ class OrderData:
 _SHARED: dict[tuple, OrderData] = {}
 
 
-def _fingerprint(root: str) -> tuple | None:
+def table_fingerprint(root: str) -> tuple | None:
     """Sizes and modification times of the stored tables, or None when the folder is not a
     local path (then nothing is shared, since a change could not be noticed)."""
     if not os.path.isdir(root):
@@ -105,7 +129,7 @@ def order_data(
     """The ``OrderData`` of (session, folder, limits), made once and shared by every job of
     the session, so the filtered interactions and the rating model are materialised once
     per run. A change of any stored table (size or modification time) makes a new one."""
-    fp = _fingerprint(root)
+    fp = table_fingerprint(root)
     if fp is None:
         return OrderData(spark, root, item_number, user_number)
     key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, item_number, user_number, fp)

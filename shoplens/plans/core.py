@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import interactions as ops
 from shoplens.operators import ratings as rt
-from shoplens.operators.interactions import INTERACTION_COLUMNS
 from shoplens.plans.context import as_customer_item, order_data
-from shoplens.plans.storage import read_back, run_folder, write_by_month, write_table
+from shoplens.plans.storage import read_back, run_folder, write_table
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Interaction table (who bought which product when, at what price, with what score),
     written partitioned by purchase year and month and read back from there."""
-    data = order_data(spark, root)
-    path = run_folder(spark, "interactions")
-    write_by_month(data.interactions, path)
-    return read_back(spark, path, INTERACTION_COLUMNS)
+    return order_data(spark, root).interactions
 
 
 def top_filter_interactions(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +101,8 @@ def rating_cell_sums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interactions_for_year(spark: SparkSession, root: str, year: int = 2017) -> DataFrame:
-    """Interaction rows purchased in one calendar year (UTC)."""
-    from datetime import datetime, timezone
-
-    lo = datetime(year, 1, 1, tzinfo=timezone.utc)
-    hi = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
-    i = order_data(spark, root).interactions
-    ts = F.col("order_purchase_timestamp")
-    return i.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    """Interaction rows purchased in one calendar year (UTC), read from that year's partitions."""
+    return order_data(spark, root).interactions_of_year(year)
 
 
 def first_rows_customer_sample(spark: SparkSession, root: str, n_rows: int = 2000) -> DataFrame:

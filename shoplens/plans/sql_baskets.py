@@ -86,12 +86,27 @@ cb AS (
 
 CUSTOMER_BASKETS_SQL = with_base(_CUSTOMER + "SELECT customer_unique_id, products, weight FROM cb")
 
-CUSTOMER_ASSOCIATION_RULES_SQL = "WITH RECURSIVE " + with_base(
+# Customer rules from itemsets of one or two products (weighted baskets).
+CUSTOMER_ASSOCIATION_RULES_SQL = with_base(
     _CUSTOMER
-    + _itemsets("cb", "products", "weight")
-    + _rules()
-    + "SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE confidence >= 0.2 AND lift >= 3"
-)[len("WITH "):]
+    + """,
+tot AS (SELECT sum(weight) AS n FROM cb),
+ci AS (SELECT customer_unique_id, unnest(products) AS p, weight FROM cb),
+s1 AS (SELECT p, sum(weight) AS c FROM ci GROUP BY p HAVING sum(weight) / (SELECT n FROM tot) >= 0.0045),
+s2 AS (
+  SELECT a.p AS a, b.p AS b, sum(a.weight) AS c
+  FROM ci a JOIN ci b ON a.customer_unique_id = b.customer_unique_id AND a.p < b.p
+  WHERE a.p IN (SELECT p FROM s1) AND b.p IN (SELECT p FROM s1)
+  GROUP BY a.p, b.p HAVING sum(a.weight) / (SELECT n FROM tot) >= 0.0045),
+rules AS (
+  SELECT [s2.a] AS antecedent, [s2.b] AS consequent, s2.c / tot.n AS support,
+    s2.c / sa.c AS confidence, s2.c / sa.c / (sb.c / tot.n) AS lift
+  FROM s2 JOIN s1 sa ON sa.p = s2.a JOIN s1 sb ON sb.p = s2.b, tot
+  UNION ALL
+  SELECT [s2.b], [s2.a], s2.c / tot.n, s2.c / sb.c, s2.c / sb.c / (sa.c / tot.n)
+  FROM s2 JOIN s1 sa ON sa.p = s2.a JOIN s1 sb ON sb.p = s2.b, tot)
+SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE confidence >= 0.2 AND lift >= 3"""
+)
 
 SIZABLE_BASKET_COUNT_SQL = "WITH " + _GROCERY + "," + with_base(
     _CUSTOMER

@@ -77,19 +77,18 @@ def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[bool, str]:
     if list(cols) != list(spark_df.columns):
         return False, f"columns differ: spark {spark_df.columns} duck {cols}"
     raw_s = rows_of_spark(spark_df)
-    srows, drows_c = canon(raw_s, digits - 2), canon(drows, digits - 2)
-    if len(srows) == len(drows_c):
+    srows, drows_c = canon(raw_s, digits), canon(drows, digits)
+    if srows == drows_c:
+        return True, f"{len(srows)} rows equal"
+    if len(raw_s) == len(drows):
         sfull = sorted((tuple(_norm(v, 12) for v in r) for r in raw_s), key=lambda t: _key(t, digits - 2))
         dfull = sorted((tuple(_norm(v, 12) for v in r) for r in drows), key=lambda t: _key(t, digits - 2))
         if all(_close(a, b, 10.0 ** -digits) for a, b in zip(sfull, dfull)):
-            return True, f"{len(sfull)} rows equal"
-    srows, drows = canon(raw_s, digits), canon(drows, digits)
-    if srows == drows:
-        return True, f"{len(srows)} rows equal"
-    ss, ds = set(srows), set(drows)
+            return True, f"{len(sfull)} rows equal within tolerance"
+    ss, ds = set(srows), set(drows_c)
     only_s = [r for r in srows if r not in ds][:3]
-    only_d = [r for r in drows if r not in ss][:3]
-    return False, f"spark {len(srows)} rows, duck {len(drows)} rows; only spark {only_s}; only duck {only_d}"
+    only_d = [r for r in drows_c if r not in ss][:3]
+    return False, f"spark {len(srows)} rows, duck {len(drows_c)} rows; only spark {only_s}; only duck {only_d}"
 
 
 def _key(t, digits):
