@@ -146,7 +146,3 @@ def as_customer_item(df: DataFrame) -> DataFrame:
     if "item" in df.columns:
         out = out.withColumnRenamed("item", "product_id")
     return out
-
-
-def pair_columns(df: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:
-    return df.select(F.col(a), F.col(b), *[c for c in df.columns if c not in (a, b)])

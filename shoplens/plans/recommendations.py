@@ -10,9 +10,6 @@ from shoplens.operators import recommend as rc
 from shoplens.operators import similarity as sim
 from shoplens.plans.context import OrderData, as_customer_item, order_data
 
-RECOMMEND_COLUMNS = ["customer_unique_id", "product_id", "product_category_name", "score", "price"]
-
-
 def _pairs(df: DataFrame, *cols: str) -> DataFrame:
     return df.select("user_a", "user_b", *cols)
 
