@@ -107,3 +107,17 @@ def revenue_month_by_year(spark: SparkSession, root: str) -> DataFrame:
     long = ex.revenue_by_year_month(data.tables["purchases"], data.tables["buyers"], data.lines)
     years = [r["year"] for r in long.select("year").distinct().orderBy("year").collect()]
     return long.groupBy("month").pivot("year", years).agg(F.sum("revenue")).orderBy("month")
+
+
+def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, freight and number of sold lines per seller, with the seller's share of all
+    revenue in percent (purchase lines, exact repeats once). The total is one scalar from a
+    partial aggregate; a seller holding a large share of all lines costs one counter per task."""
+    data = order_data(spark, root)
+    lines = data.tables.distinct("purchase_lines", "order_id", "order_item_id", "seller_id", "price", "freight_value")
+    per = lines.groupBy("seller_id").agg(
+        F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), F.count(F.lit(1)).alias("lines")
+    )
+    total = lines.agg(F.sum("price")).first()[0] or 0.0
+    share = F.col("revenue") * F.lit(100.0) / F.lit(total) if total else F.lit(None).cast("double")
+    return per.select("seller_id", "revenue", "freight", "lines", share.alias("revenue_share_pct"))

@@ -112,3 +112,9 @@ SELECT month,
   sum(price) FILTER (WHERE year = '2017') AS "2017",
   sum(price) FILTER (WHERE year = '2018') AS "2018"
 FROM j WHERE year > '2016' GROUP BY month"""
+
+SELLER_REVENUE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchase_lines)
+SELECT seller_id, sum(price) AS revenue, sum(freight_value) AS freight, count(*) AS lines,
+  sum(price) * 100.0 / (SELECT sum(price) FROM l) AS revenue_share_pct
+FROM l GROUP BY seller_id"""
