@@ -121,3 +121,28 @@ def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     total = lines.agg(F.sum("price")).first()[0] or 0.0
     share = F.col("revenue") * F.lit(100.0) / F.lit(total) if total else F.lit(None).cast("double")
     return per.select("seller_id", "revenue", "freight", "lines", share.alias("revenue_share_pct"))
+
+
+def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state and purchase month (UTC): delivered orders, mean days from purchase
+    to delivery, mean days of delivery after the estimate (negative when early) and the
+    number delivered after the estimate. Purchases without a delivery time are left out."""
+    from shoplens.functions import utc_month, utc_year
+
+    data = order_data(spark, root)
+    p = data.tables["purchases"].where(F.col("order_delivered_customer_date").isNotNull())
+    rows = p.join(data.tables["buyers"].select("customer_id", "customer_state"), "customer_id")
+    day = F.lit(86_400_000_000.0)
+    took = (F.unix_micros("order_delivered_customer_date") - F.unix_micros("order_purchase_timestamp")) / day
+    late = (F.unix_micros("order_delivered_customer_date") - F.unix_micros("order_estimated_delivery_date")) / day
+    return (
+        rows.withColumn("year", utc_year("order_purchase_timestamp"))
+        .withColumn("month", utc_month("order_purchase_timestamp"))
+        .groupBy("customer_state", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.avg(took).alias("mean_delivery_days"),
+            F.avg(late).alias("mean_delay_days"),
+            F.count_if(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late_orders"),
+        )
+    )

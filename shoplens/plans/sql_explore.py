@@ -118,3 +118,16 @@ WITH l AS (SELECT DISTINCT * FROM purchase_lines)
 SELECT seller_id, sum(price) AS revenue, sum(freight_value) AS freight, count(*) AS lines,
   sum(price) * 100.0 / (SELECT sum(price) FROM l) AS revenue_share_pct
 FROM l GROUP BY seller_id"""
+
+DELIVERY_DELAY_BY_STATE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases), b AS (SELECT DISTINCT * FROM buyers)
+SELECT b.customer_state,
+  CAST(year(p.order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS year,
+  CAST(month(p.order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS month,
+  count(*) AS delivered_orders,
+  avg((epoch_us(p.order_delivered_customer_date) - epoch_us(p.order_purchase_timestamp)) / 86400000000.0) AS mean_delivery_days,
+  avg((epoch_us(p.order_delivered_customer_date) - epoch_us(p.order_estimated_delivery_date)) / 86400000000.0) AS mean_delay_days,
+  count(*) FILTER (WHERE p.order_delivered_customer_date > p.order_estimated_delivery_date) AS late_orders
+FROM p JOIN b ON p.customer_id = b.customer_id
+WHERE p.order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2, 3"""
