@@ -146,3 +146,19 @@ def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late_orders"),
         )
     )
+
+
+def review_text_length_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per review score: reviews, how many carry a title and a message, and the mean
+    message length in characters over reviews with a message (exact repeats once, null
+    scores left out). Texts are measured whole, never cut."""
+    data = order_data(spark, root)
+    rv = data.tables.distinct(
+        "reviews", "order_id", "review_id", "review_score", "review_comment_title", "review_comment_message"
+    ).where(F.col("review_score").isNotNull())
+    return rv.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_comment_title").alias("with_title"),
+        F.count("review_comment_message").alias("with_message"),
+        F.avg(F.length("review_comment_message")).alias("mean_message_chars"),
+    )

@@ -131,3 +131,8 @@ SELECT b.customer_state,
 FROM p JOIN b ON p.customer_id = b.customer_id
 WHERE p.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+REVIEW_TEXT_LENGTH_BY_SCORE_SQL = """
+SELECT review_score, count(*) AS reviews, count(review_comment_title) AS with_title,
+  count(review_comment_message) AS with_message, avg(length(review_comment_message)) AS mean_message_chars
+FROM (SELECT DISTINCT * FROM reviews) WHERE review_score IS NOT NULL GROUP BY review_score"""
