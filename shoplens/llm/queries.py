@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, language_id, quality
+from shoplens.llm import bpe, language_id, quality, simhash, toxicity
 from shoplens.llm.texts import id_remainder, read_table
 
 
@@ -40,3 +40,18 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled rows of the two thirds that are not held out."""
+    documents = read_table(spark, root, "documents").withColumn("held_out", id_remainder("doc_id", 3) == 1)
+    model = toxicity.train_toxicity_model(documents.filter(~F.col("held_out")), read_table(spark, root, "labels"))
+    scored = toxicity.score_toxicity(documents.select("doc_id", "held_out", "text"), model)
+    likely = (F.col("toxicity") >= 0.7).cast("int")
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), likely.alias("predicted"))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document by the SimHash of its three-word shingles, at most three bits apart."""
+    found = simhash.group_near_duplicates(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
