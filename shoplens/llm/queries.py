@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, language_id, quality, simhash, toxicity
+from shoplens.llm import bpe, embedding_join, language_id, quality, simhash, top_k, toxicity
 from shoplens.llm.texts import id_remainder, read_table
 
 
@@ -55,3 +55,14 @@ def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document by the SimHash of its three-word shingles, at most three bits apart."""
     found = simhash.group_near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def link_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links, component and survivor of every embedding, linking all pairs with a cosine of 0.9 or more."""
+    return embedding_join.link_embeddings(read_table(spark, root, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one, by inner product in steps of 1/64."""
+    vectors = top_k.whole_numbers(read_table(spark, root, "embeddings"), "vec_id", "embedding", 64)
+    return top_k.search_top_k(vectors.withColumn("asked", F.col("id") % 20 == 0), "asked", 20)
