@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from shoplens.llm.texts import with_text_columns
 
 #: Pieces, and pairs of entries, that a task process remembers.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 800_000
 _WHITE = regex.compile(r"\p{White_Space}+")
 #: Separators that Python splits at although they are no Unicode white space.
 _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -80,6 +80,7 @@ class BpeEncoder:
         #: All entries as decoded, one after the other, and where each begins.
         self.blob = np.frombuffer(b"".join(written), dtype=np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum([len(w) for w in written])))
+        self.packed = [i.to_bytes(4, "little") for i in range(len(written))]
         self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.shorter_ids: dict[int, int] = {}
@@ -122,6 +123,8 @@ class BpeEncoder:
         longest = [-1] * (len(symbols) + 1)
         for end, entry in self.matches.iter(symbols):
             longest[end + 1 - self.size[entry]] = entry
+        if self.size.get(longest[0]) == len(symbols):
+            return [longest[0]]
         out: list[int] = []
         dead = bytearray(len(symbols) + 1)
         at, entry = 0, longest[0]
@@ -142,7 +145,12 @@ class BpeEncoder:
     def _piece(self, piece: str) -> bytes:
         """Ids of a text without white space, as little-endian 32-bit integers."""
         ids: list[int] = []
-        for part in self.cut.split(piece) if self.cut else [piece]:
+        if piece.isascii() and piece.isalpha():
+            ids = self.encode_word(piece.lower().encode())
+            piece_parts = []
+        else:
+            piece_parts = self.cut.split(piece) if self.cut else [piece]
+        for part in piece_parts:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
@@ -150,7 +158,7 @@ class BpeEncoder:
             normal = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.words.findall(normal):
                 ids += self.encode_word(word.encode("utf-8", "replace"))
-        out = np.array(ids, dtype="<u4").tobytes()
+        out = b"".join([self.packed[i] for i in ids])
         if len(self.pieces) >= CACHE_ENTRIES:
             self.pieces.clear()
         self.pieces[piece] = out

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, embedding_join, language_id, quality, simhash, top_k, toxicity
+from shoplens.llm import bpe, embedding_join, language_id, packing, page_text, passages, quality, simhash, top_k, toxicity
 from shoplens.llm.texts import id_remainder, read_table
 
 
@@ -66,3 +66,22 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches among all embeddings for every twentieth one, by inner product in steps of 1/64."""
     vectors = top_k.whole_numbers(read_table(spark, root, "embeddings"), "vec_id", "embedding", 64)
     return top_k.search_top_k(vectors.withColumn("asked", F.col("id") % 20 == 0), "asked", 20)
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = page_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens in training sequences of at most 1024: one row per piece."""
+    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return packing.pack_documents(read_table(spark, root, "documents"), path)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that also start earlier in the corpus."""
+    found = passages.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
