@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_root
+
 # Side tables up to this many rows are broadcast; beyond it the same join runs as a
 # shuffle join. Callers pass the row count they measured, so the bound is checked.
 BROADCAST_ROWS = 2_000_000
@@ -21,7 +23,9 @@ def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> Da
     positions in an unspecified order.
     """
     cols = list(order_cols)
-    ranged = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # written once: the range bounds are sampled anew whenever the partitioning is planned again
+    ranged = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - F.lit(1)
     )

@@ -41,16 +41,17 @@ itemsets AS (SELECT items, CAST(len(items) AS INTEGER) AS size, CAST(c AS BIGINT
 def _rules() -> str:
     return """,
 splits AS (
-  SELECT items, support, unnest(range(1, (1 << size) - 1)) AS mask FROM itemsets WHERE size >= 2),
+  SELECT items, support, baskets, unnest(range(1, (1 << size) - 1)) AS mask FROM itemsets WHERE size >= 2),
 sides AS (
-  SELECT support,
+  SELECT support, baskets,
     list_filter(items, lambda x, i: (mask >> (i - 1)) & 1 = 1) AS antecedent,
     list_filter(items, lambda x, i: (mask >> (i - 1)) & 1 = 0) AS consequent
   FROM splits),
 rules AS (
-  SELECT sd.antecedent, sd.consequent, sd.support, sd.support / a.support AS confidence,
-    sd.support / a.support / c.support AS lift
-  FROM sides sd JOIN itemsets a ON a.items = sd.antecedent JOIN itemsets c ON c.items = sd.consequent)
+  SELECT sd.antecedent, sd.consequent, sd.support, sd.baskets / a.baskets AS confidence,
+    (sd.baskets * total.n) / (a.baskets * c.baskets) AS lift,
+    5 * sd.baskets >= a.baskets AND sd.baskets * total.n >= 3 * a.baskets * c.baskets AS kept
+  FROM sides sd JOIN itemsets a ON a.items = sd.antecedent JOIN itemsets c ON c.items = sd.consequent, total)
 """
 
 
@@ -63,7 +64,7 @@ GROCERY_ASSOCIATION_RULES_SQL = (
     + _GROCERY
     + _itemsets("gb", "goods", "1")
     + _rules()
-    + "SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE confidence >= 0.2 AND lift >= 3"
+    + "SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE kept"
 )
 
 TOP_RULES_BY_LIFT_SQL = (
@@ -74,7 +75,7 @@ TOP_RULES_BY_LIFT_SQL = (
     + """
 SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, antecedent, consequent) AS INTEGER) AS rank,
   antecedent, consequent, support, confidence, lift
-FROM rules WHERE confidence >= 0.2 AND lift >= 3
+FROM rules WHERE kept
 ORDER BY lift DESC, support DESC, antecedent, consequent LIMIT 5"""
 )
 
@@ -87,7 +88,7 @@ cb AS (
 CUSTOMER_BASKETS_SQL = with_base(_CUSTOMER + "SELECT customer_unique_id, products, weight FROM cb")
 
 # Customer rules from itemsets of one or two products (weighted baskets).
-CUSTOMER_ASSOCIATION_RULES_SQL = with_base(
+CUSTOMER_PAIR_RULES_SQL = with_base(
     _CUSTOMER
     + """,
 tot AS (SELECT sum(weight) AS n FROM cb),
@@ -100,12 +101,12 @@ s2 AS (
   GROUP BY a.p, b.p HAVING sum(a.weight) / (SELECT n FROM tot) >= 0.0045),
 rules AS (
   SELECT [s2.a] AS antecedent, [s2.b] AS consequent, s2.c / tot.n AS support,
-    s2.c / sa.c AS confidence, s2.c / sa.c / (sb.c / tot.n) AS lift
+    s2.c / sa.c AS confidence, (s2.c * tot.n) / (sa.c * sb.c) AS lift, 5 * s2.c >= sa.c AND s2.c * tot.n >= 3 * sa.c * sb.c AS kept
   FROM s2 JOIN s1 sa ON sa.p = s2.a JOIN s1 sb ON sb.p = s2.b, tot
   UNION ALL
-  SELECT [s2.b], [s2.a], s2.c / tot.n, s2.c / sb.c, s2.c / sb.c / (sa.c / tot.n)
+  SELECT [s2.b], [s2.a], s2.c / tot.n, s2.c / sb.c, (s2.c * tot.n) / (sa.c * sb.c), 5 * s2.c >= sb.c AND s2.c * tot.n >= 3 * sa.c * sb.c
   FROM s2 JOIN s1 sa ON sa.p = s2.a JOIN s1 sb ON sb.p = s2.b, tot)
-SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE confidence >= 0.2 AND lift >= 3"""
+SELECT antecedent, consequent, support, confidence, lift FROM rules WHERE kept"""
 )
 
 SIZABLE_BASKET_COUNT_SQL = "WITH " + _GROCERY + "," + with_base(

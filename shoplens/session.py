@@ -33,14 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster that setting points to shared storage that survives the loss of an
-    executor. Only when it is unset (a local session, a test) a fresh folder is made
-    and registered, so that ``DataFrame.checkpoint`` and streaming checkpoints work.
+    executor. A local session without it gets a fresh folder of its own; on a cluster, where
+    machines do not see each other's folders, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="shoplens-checkpoint-")
     sc.setCheckpointDir(configured)

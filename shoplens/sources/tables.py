@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.sources.schemas import COPY_KEYS, SCHEMAS
 
@@ -69,33 +71,37 @@ class Tables:
         return distinct_rows(self[name], name, *cols)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, index_column: bool = False) -> DataFrame:
     """Read table ``name`` from a header CSV export with its declared schema (no inference).
 
-    Columns must appear in the declared order; ids stay strings, so leading zeros of zip
-    code prefixes survive, and text keeps its surrounding white space.
+    The header must name the declared columns in their order, else ``SchemaMismatch``. Texts may hold
+    line breaks and doubled quotes; ids stay strings, so leading zeros of zip code prefixes
+    survive, and text keeps its surrounding white space. ``index_column`` skips a first column of row numbers.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {
+        "header": True,
+        "mode": "FAILFAST",
+        "multiLine": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    declared = SCHEMAS[name]
+    header = spark.read.options(**options).csv(path).columns[int(index_column) :]
+    if header != declared.names:
+        raise SchemaMismatch(f"{name}: the header has {header}, declared are {declared.names}")
+    first = [StructField("_index", StringType())] if index_column else []
+    return spark.read.schema(StructType(first + declared.fields)).options(**options).csv(path).drop("_index")
 
 
 def read_basket_sheet(spark: SparkSession, path: str, width: int = 20) -> DataFrame:
-    """Read headerless receipt rows (one basket per line, ``width`` cells, blanks allowed) into
-    the ``market_baskets`` shape: basket_no (line position) and goods (all cells, nulls kept).
+    """Read headerless receipt rows (one basket per line, blanks allowed) into the ``market_baskets``
+    shape: basket_no (line position) and goods (all cells, nulls kept, ``width`` cells at least).
 
     ``basket_no`` is a unique increasing number in file order (split index in the high
     bits, line within the split in the low bits), assigned without a single-task step.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
-    rows = spark.read.schema(schema).option("header", False).csv(path)
-    goods = F.array(*[F.col(f"c{i}") for i in range(width)])
-    return rows.select(F.monotonically_increasing_id().alias("basket_no"), goods.alias("goods"))
+    longest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
+    columns = [f"c{i}" for i in range(max(width, longest))]
+    rows = spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).option("header", False).csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("basket_no"), F.array(*columns).alias("goods"))
