@@ -93,12 +93,17 @@ def _table(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
 
 
 def _settle(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """Mark runs that repeat another of the same task by content 0, and spread them over all partitions."""
+    """Mark runs that repeat another of the same task by content 0, join neighbours among them, and spread them."""
     order, again = repeats(columns)
-    columns = [c[order] for c in columns]
-    columns[1] = np.where(again, 0, columns[1])
-    columns[0] = np.where(again, columns[3] ^ columns[4] * 0x9E3779B1, columns[0])
-    return columns
+    rest, known = [c[order[~again]] for c in columns], [c[order[again]] for c in columns]
+    order = np.lexsort((known[4], known[3]))
+    _, _, doc, uid, start, stop = (c[order] for c in known)
+    first = np.ones(len(uid), dtype=bool)
+    first[1:] = (uid[1:] != uid[:-1]) | (start[1:] > stop[:-1] + 1)
+    last = np.append(first[1:], True)[: len(first)]
+    doc, uid, start, stop = doc[first], uid[first], start[first], stop[last]
+    known = [uid ^ start * 0x9E3779B1, np.zeros(len(uid), dtype=np.int64), doc, uid, start, stop]
+    return [np.concatenate(pair) for pair in zip(rest, known, strict=True)]
 
 
 def _send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

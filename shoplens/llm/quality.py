@@ -30,7 +30,7 @@ RIDGE, LEAST_WEIGHT = 1.0, 2.0
 STATISTICS = [
     "log_chars", "upper", "letters", "digits", "spaces", "symbols", "word_length", "log_words", "distinct_words",
     "plain_words", "symbol_words", "lone_symbols", "top_word", "sentence_words", "distinct_lines", "compressed",
-]
+]
 
 
 def statistics(text: str) -> list[float]:

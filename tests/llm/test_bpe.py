@@ -12,7 +12,7 @@ ODD = [
     "", " ", "a", "Hello, WORLD's  end\n\tof 1234 days!!", "ΟΔΟΣ Σ ΑΣ", "İstanbul ǅ ß ẞ", "é å 가",
     "x<|endoftext|>y <|startoftext|>", "<|endoftext", "\x1c\x1d a\x1fb \x85  c d", "日本語のテキスト 한국어 𝔘𝔫𝔦",
     "🙂🙂 👩‍👩‍👧", "a" * 3000, "ab" * 1500 + "!" * 999, "don't we'll I'M x'sy", "½ ² Ⅷ ٣", "\x00 nul ﻿ bom", "_under_score__",
-]
+]
 
 
 @pytest.fixture(scope="module")

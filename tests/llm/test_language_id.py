@@ -19,7 +19,7 @@ def test_held_out_sentences_get_their_language_and_odd_rows_are_defined(spark):
         (1, "they were with the people", 9), (1, "they were with the people", 9), (2, "sie sangen zusammen", 9),
         (3, "ils étaient avec les gens", 9), (4, "они были вместе", 9), (5, None, None), (6, "", 1), (7, "12 !! 3", 1),
         (None, "and the others " * 20_000, 1), (8, "漢字漢字漢字漢字漢字漢字漢字漢字漢字", 1),
-    ]
+    ]
     out = identify_languages(spark.createDataFrame(rows, "id int, text string, score int"), model).collect()
     assert [r.lang_pred for r in out[:9]] == ["en", "en", "de", "fr", "ru", "und", "und", "und", "en"]
     assert all(0 <= r.score <= 1 for r in out) and [r.score for r in out[5:8]] == [0, 0, 0]

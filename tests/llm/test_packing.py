@@ -10,7 +10,7 @@ PATH = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 TEXTS = [
     None, "", " ", "a", "two  spaces and \n lines\n\nhere ", "don't  stop", " lead", "x<|endoftext|>y z", "nul\0 a\0 b", "é ñ 漢字 🙂 end",
     "word " * 5000, *("some words of a text " * n for n in range(1, 120)),
-]
+]
 
 
 def test_words_encode_as_whole_texts_do():

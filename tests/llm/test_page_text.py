@@ -18,7 +18,7 @@ def test_article_is_kept_and_furniture_goes(spark):
         (1, "http://a.example/1", page(body), 5), (2, "https://A.example:80/2", page("<p>Short.</p>", '<div class="story-7">'), 5),
         (3, "http://a.example/3", None, 5), (4, None, "", 5), (5, "http://b.example/", "plain text", 5), (6, "x", "<p>cut off <b", None),
         (6, "x", "<p>cut off <b", None), (7, "http://c.example/", f"<p>{'<div>' * 3000}{LONG * 2000}", 1),
-    ]
+    ]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
     found = {r.page_id: r.text for r in out}
     assert len(out) == len(rows)
