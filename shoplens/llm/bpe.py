@@ -36,7 +36,7 @@ _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _WORD_END = 0x100
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte, and the byte it stands for."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -49,7 +49,7 @@ class BpeEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        model, letters = spec["model"], _byte_letters()
+        model, letters = spec["model"], byte_letters()
         suffix = model["end_of_word_suffix"]
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}

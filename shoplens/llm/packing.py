@@ -14,51 +14,49 @@ repeat an id are packed each on its own.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.bpe import byte_letters
 from shoplens.llm.texts import map_batches, runs, stored
 
 SEQUENCE, GRAIN, END_TOKEN = 1024, 32, 0
-#: Pieces of text that a task process remembers, and pieces that are ranked in one group (about).
-CACHE_ENTRIES, RANKED = 800_000, 20_000
-_CUT = regex.compile(r"(?<=\S)(?= \S)")
-#: A space beside other white space or at an end, or a zero: such texts are cut by the pattern.
-_ODD_SPACE = regex.compile(r"\s | \s|^ | $|\0")
+#: Pieces that are ranked in one group (about).
+RANKED = 20_000
+#: Where byte-level vocabularies cut a text into words.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 class DocumentEncoder:
-    """Ids of the tokenizers library. A space before a word always begins a token, so words are encoded one by one and remembered."""
+    """Ids that the tokenizers library gives for a byte-level vocabulary file, by the faster tiktoken.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.known: dict[str, bytes] = {}
+    tiktoken joins the pair whose result has the smallest id. That is the order of the file's merges if
+    each merge makes a larger id than the one before, which is checked.
+    """
 
-    def _piece(self, piece: str) -> bytes:
-        ids = np.array(self.library.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self.known) >= CACHE_ENTRIES:
-            self.known.clear()
-        if len(piece) < 64:
-            self.known[piece] = ids
-        return ids
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        vocabulary, letters = spec["model"]["vocab"], byte_letters()
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        made = [vocabulary[left + right] for left, right in merges]
+        if made != sorted(set(made)):
+            raise ValueError(f"{path}: the ids do not follow the order of the merges")
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if t not in self.special}
+        self.library = tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=self.special)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
-        plain = not _ODD_SPACE.search(text)
-        pieces = text.replace(" ", "\0 ").split("\0") if plain else _CUT.split(text)
-        get = self.known.get
-        return b"".join([get(p) or self._piece(p) for p in pieces if p])
+        return self.library.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @cache
