@@ -4,7 +4,6 @@ from shoplens.functions.columns import (
     fold_text,
     percent_text,
     round_half_even,
-    safe_ratio,
     utc_date,
     utc_month,
     utc_year,
@@ -14,7 +13,6 @@ __all__ = [
     "fold_text",
     "percent_text",
     "round_half_even",
-    "safe_ratio",
     "utc_date",
     "utc_month",
     "utc_year",

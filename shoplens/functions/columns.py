@@ -47,11 +47,6 @@ def percent_text(c: Column | str) -> Column:
     return F.concat(round_half_even(c).cast("bigint").cast("string"), F.lit("%"))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, null when ``den`` is zero or null (never an ANSI error)."""
-    return F.try_divide(num, den)
-
-
 def _make_fold_text():
     """Build the folding UDF from a local function, so it is shipped to Python workers by
     value and they need no copy of this package."""

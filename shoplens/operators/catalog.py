@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.indexing import BROADCAST_ROWS
+from shoplens.operators.indexing import small_enough
 
 
 def category_translation(category_names: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _restrict(lines: DataFrame, items: DataFrame | None, n_items: int | None) ->
     if items is None:
         return lines
     keys = items.select(F.col("item").alias("product_id")).distinct()
-    if n_items is not None and n_items <= BROADCAST_ROWS:
+    if n_items is not None and small_enough(keys, n_items):
         keys = F.broadcast(keys)
     return lines.join(keys, "product_id", "left_semi")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shoplens.session import checkpoint_root
 
-# Side tables up to this many rows are broadcast; beyond it the same join runs as a
-# shuffle join. Callers pass the row count they measured, so the bound is checked.
-BROADCAST_ROWS = 2_000_000
+# Side tables up to this size are broadcast; beyond it the same join runs as a shuffle
+# join. The size is the measured row count times a generous width for each column.
+BROADCAST_BYTES, COLUMN_BYTES = 64 << 20, 64
 
 
 def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
@@ -39,27 +39,19 @@ def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> Da
     )
 
 
-# Up to this many keys, positions are numbered by one window over all keys (one task,
-# no sampling job); above it, the distributed numbering of ``with_row_position`` runs.
-LOCAL_INDEX_ROWS = 1_000_000
+def dense_index(keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct values of ``key`` with their 0-based rank in ascending (byte) order."""
+    return with_row_position(keys.select(key).distinct(), [key], name)
 
 
-def dense_index(keys: DataFrame, key: str, name: str, size: int | None = None) -> DataFrame:
-    """Distinct values of ``key`` with their 0-based rank in ascending (byte) order.
-
-    ``size`` is the measured number of distinct keys when known; a small set is
-    numbered in one task, any other set without a single-task step.
-    """
-    distinct = keys.select(key).distinct()
-    if size is not None and size <= LOCAL_INDEX_ROWS:
-        w = Window.orderBy(key)
-        return distinct.select(key, (F.row_number().over(w) - F.lit(1)).cast("long").alias(name))
-    return with_row_position(distinct, [key], name)
+def small_enough(df: DataFrame, rows: int) -> bool:
+    """Whether ``df``, which has ``rows`` rows, may be broadcast."""
+    return rows * len(df.columns) * COLUMN_BYTES <= BROADCAST_BYTES
 
 
 def join_small(big: DataFrame, small: DataFrame, on, small_rows: int, how: str = "inner") -> DataFrame:
-    """Join with a side table, broadcasting it only when its measured row count is bounded."""
-    side = F.broadcast(small) if small_rows <= BROADCAST_ROWS else small
+    """Join with a side table, broadcasting it only when its measured size is bounded."""
+    side = F.broadcast(small) if small_enough(small, small_rows) else small
     return big.join(side, on, how)
 
 

@@ -102,7 +102,7 @@ def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
     Sm = float(scal["Sm"] or 0.0)
     Sc = float(scal["vm"] or 0.0) * n_items
     mbar = Sm / n_items if n_items else 0.0
-    items = _materialise(dense_index(item_stats, "item", "item_idx", n_items).join(item_stats, "item"), materialise)
+    items = _materialise(dense_index(item_stats, "item", "item_idx").join(item_stats, "item"), materialise)
     dev = join_small(cells, items.select("item", "item_mean"), "item", n_items).withColumn(
         "d", F.col("rating") - F.col("item_mean")
     )
@@ -117,7 +117,7 @@ def build_model(cells: DataFrame, materialise: bool = True) -> RatingModel:
     sums = _materialise(sums, materialise)
     n_users = sums.count()
     users = (
-        dense_index(sums, "user", "user_idx", n_users)
+        dense_index(sums, "user", "user_idx")
         .join(sums, "user")
         .withColumn("norm2", F.lit(M) + 2 * F.col("a") + F.col("e"))
         .withColumn("mu", F.lit(mbar) + F.col("D") / F.lit(I))

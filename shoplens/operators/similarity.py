@@ -213,7 +213,7 @@ def item_itr(model: RatingModel) -> DataFrame:
     return pairs.select("item_a", "item_b", tri.alias("triangle"), urp.alias("urp"), (tri * urp).alias("itr"))
 
 
-def zero_filled_item_itr(cells: DataFrame, n_keys_hint: int | None = None) -> DataFrame:
+def zero_filled_item_itr(cells: DataFrame) -> DataFrame:
     """ITR between every two items whose vectors hold the rating, else 0.
 
     Lengths and the dot product come from the cells alone (zeros add nothing); mean and
@@ -229,7 +229,7 @@ def zero_filled_item_itr(cells: DataFrame, n_keys_hint: int | None = None) -> Da
     )
     idx = dense_index(stats0, "item", "item_idx")
     stats = idx.join(stats0, "item")
-    n_items = stats0.count() if n_keys_hint is None else n_keys_hint
+    n_items = stats0.count()
     user_sizes = cells.groupBy("user").agg(F.count(F.lit(1)).alias("size"))
     dot = co_sums(cells, "user", "item", "rating", user_sizes).withColumnRenamed("member_a", "item_a").withColumnRenamed(
         "member_b", "item_b"

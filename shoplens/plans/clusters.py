@@ -85,14 +85,14 @@ def clustered_recommendations(data: OrderData, method: str = "cosine", k: int =
     return recommend_from_scores(data, c.named_scores(scores), k)
 
 
-def co_purchase_clusters(spark: SparkSession, root: str) -> DataFrame:
+def co_purchase_clusters(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Each customer's co-purchase neighbourhood with the number of shared products."""
-    return cluster_data(order_data(spark, root)).clusters
+    return cluster_data(order_data(spark, root, **limits)).clusters
 
 
-def clustered_rating_cells(spark: SparkSession, root: str) -> DataFrame:
+def clustered_rating_cells(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Rating cells inside each customer's cluster (exact repeated rows counted once)."""
-    c = cluster_data(order_data(spark, root))
+    c = cluster_data(order_data(spark, root, **limits))
     items = c.data.model.items.select(F.col("item_idx").alias("item"), F.col("item").alias("product_id"))
     named = c.cells.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
     return named.join(items, "item").select(
@@ -100,21 +100,21 @@ def clustered_rating_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cluster_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
+def cluster_cosine_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine of each customer with every member of its cluster, from the cluster's own cells."""
-    c = cluster_data(order_data(spark, root))
+    c = cluster_data(order_data(spark, root, **limits))
     named = c.cosine.join(c._users("target_id", "target"), "target").join(c._users("member_id", "member"), "member")
     return named.select(F.col("target_id").alias("target"), F.col("member_id").alias("member"), "similarity")
 
 
-def recommend_clustered_cosine(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def recommend_clustered_cosine(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated products per customer scored inside its co-purchase cluster."""
-    return clustered_recommendations(order_data(spark, root), "cosine", k)
+    return clustered_recommendations(order_data(spark, root, **limits), "cosine", k)
 
 
-def recommend_clustered_itr(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def recommend_clustered_itr(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated cluster products per customer weighted by rounded-up upper-triangular ITR."""
-    return clustered_recommendations(order_data(spark, root), "itr", k)
+    return clustered_recommendations(order_data(spark, root, **limits), "itr", k)
 
 
 def with_fallback(clustered: DataFrame, plain: DataFrame) -> DataFrame:
@@ -130,14 +130,14 @@ def _fallback(data: OrderData) -> DataFrame:
     return with_fallback(clustered_recommendations(data, "cosine", 2), plain)
 
 
-def recommend_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+def recommend_with_fallback(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Clustered recommendations, falling back to plain ones where the cluster gives none."""
-    return _fallback(order_data(spark, root))
+    return _fallback(order_data(spark, root, **limits))
 
 
-def top_recommended_price(spark: SparkSession, root: str) -> DataFrame:
+def top_recommended_price(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Per customer, product and price of the best recommendation (cluster first, plain fallback)."""
-    return best_offer(_fallback(order_data(spark, root)))
+    return best_offer(_fallback(order_data(spark, root, **limits)))
 
 
 def best_offer(fallback: DataFrame) -> DataFrame:
@@ -171,24 +171,24 @@ def category_hits(data: OrderData) -> DataFrame:
     )
 
 
-def category_hits_per_user(spark: SparkSession, root: str) -> DataFrame:
+def category_hits_per_user(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """How many plain and clustered recommendations fall in a category the customer bought."""
-    return category_hits(order_data(spark, root))
+    return category_hits(order_data(spark, root, **limits))
 
 
-def category_hit_totals(spark: SparkSession, root: str) -> DataFrame:
+def category_hit_totals(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Totals of category hits over all customers, plain against clustered."""
-    h = category_hits(order_data(spark, root))
+    h = category_hits(order_data(spark, root, **limits))
     return h.agg(
         F.count(F.lit(1)).alias("users"),
         *[F.sum(c).cast("long").alias(c) for c in ["plain_recs", "plain_hits", "cluster_recs", "cluster_hits"]],
     )
 
 
-def recommendation_display(spark: SparkSession, root: str) -> DataFrame:
+def recommendation_display(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Bought items, plain and clustered recommendations in one display table with
     whole-number value and price (truncated for bought and plain, rounded half-even for cluster)."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     b = bought_items(data, 2).select(
         "customer_unique_id", F.lit("bought").alias("section"), "product_id",
         F.col("product_category_name").alias("category"), F.col("rating").alias("v"), "price",

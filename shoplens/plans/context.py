@@ -8,7 +8,6 @@ sees one plan per output and prunes everything else.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,17 +109,15 @@ class OrderData:
 _SHARED: dict[tuple, OrderData] = {}
 
 
-def table_fingerprint(root: str) -> tuple | None:
-    """Sizes and modification times of the stored tables, or None when the folder is not a
-    local path (then nothing is shared, since a change could not be noticed)."""
-    if not os.path.isdir(root):
-        return None
+def table_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Name, modification time, bytes and number of files of each stored table, on any storage Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     out = []
-    for name in sorted(os.listdir(root)):
-        path = os.path.join(root, name)
-        st = os.stat(path)
-        out.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(out)
+    for table in storage.listStatus(folder):
+        size = storage.getContentSummary(table.getPath())
+        out.append((table.getPath().getName(), table.getModificationTime(), size.getLength(), size.getFileCount()))
+    return tuple(sorted(out))
 
 
 def order_data(
@@ -128,10 +125,11 @@ def order_data(
 ) -> OrderData:
     """The ``OrderData`` of (session, folder, limits), made once and shared by every job of
     the session, so the filtered interactions and the rating model are materialised once
-    per run. A change of any stored table (size or modification time) makes a new one."""
-    fp = table_fingerprint(root)
-    if fp is None:
-        return OrderData(spark, root, item_number, user_number)
+    per run. A change of any stored table (see ``table_fingerprint``) makes a new one.
+
+    Jobs on filtered data pass on ``item_number`` and ``user_number``: how many products and
+    customers the filter keeps, None for all."""
+    fp = table_fingerprint(spark, root)
     key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, item_number, user_number, fp)
     if key not in _SHARED:
         _SHARED[key] = OrderData(spark, root, item_number, user_number)

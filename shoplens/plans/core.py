@@ -21,28 +21,28 @@ def build_interactions(spark: SparkSession, root: str) -> DataFrame:
     return order_data(spark, root).interactions
 
 
-def top_filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+def top_filter_interactions(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Interactions of the 500 most bought products and, among them, the 1000 most active customers."""
-    return order_data(spark, root).filtered
+    return order_data(spark, root, **limits).filtered
 
 
-def build_rating_cells(spark: SparkSession, root: str) -> DataFrame:
+def build_rating_cells(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Sparse customer-by-product cells: mean review score per pair, stored as a long table."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     path = run_folder(spark, "rating-cells")
     write_table(as_customer_item(data.cells), path)
     return read_back(spark, path, ["customer_unique_id", "product_id", "rating"])
 
 
-def item_rating_means(spark: SparkSession, root: str) -> DataFrame:
+def item_rating_means(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Per product: number of raters and mean of their cell ratings (the fill value)."""
-    m = order_data(spark, root).model
+    m = order_data(spark, root, **limits).model
     return as_customer_item(m.items.select("item", "raters", "item_mean"))
 
 
-def user_index(spark: SparkSession, root: str) -> DataFrame:
+def user_index(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """0-based position of every rating customer in byte order of the id."""
-    m = order_data(spark, root).model
+    m = order_data(spark, root, **limits).model
     return m.users.select(F.col("user").alias("customer_unique_id"), F.col("user_idx").cast("int").alias("customer_idx"))
 
 
@@ -56,48 +56,48 @@ def translated_product_categories(spark: SparkSession, root: str) -> DataFrame:
     return order_data(spark, root).products_en
 
 
-def imputed_rating_matrix(spark: SparkSession, root: str) -> DataFrame:
+def imputed_rating_matrix(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Dense customer-by-product matrix, unrated cells filled with the product's mean rating."""
-    return as_customer_item(rt.imputed_matrix(order_data(spark, root).model))
+    return as_customer_item(rt.imputed_matrix(order_data(spark, root, **limits).model))
 
 
-def zero_filled_rating_matrix(spark: SparkSession, root: str) -> DataFrame:
+def zero_filled_rating_matrix(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Dense customer-by-product matrix with zeros in unrated cells."""
-    return as_customer_item(rt.zero_filled_matrix(order_data(spark, root).model))
+    return as_customer_item(rt.zero_filled_matrix(order_data(spark, root, **limits).model))
 
 
-def user_mean_imputed_matrix(spark: SparkSession, root: str) -> DataFrame:
+def user_mean_imputed_matrix(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Dense matrix whose unrated cells take the customer's own mean rating."""
-    return as_customer_item(rt.user_mean_filled_matrix(order_data(spark, root).model))
+    return as_customer_item(rt.user_mean_filled_matrix(order_data(spark, root, **limits).model))
 
 
-def user_mean_centred_ratings(spark: SparkSession, root: str) -> DataFrame:
+def user_mean_centred_ratings(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Mean-filled matrix minus each customer's mean entry."""
-    return as_customer_item(rt.user_centred_matrix(order_data(spark, root).model))
+    return as_customer_item(rt.user_centred_matrix(order_data(spark, root, **limits).model))
 
 
-def item_mean_centred_ratings(spark: SparkSession, root: str) -> DataFrame:
+def item_mean_centred_ratings(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Deviation of every cell from its product's mean rating."""
-    m = order_data(spark, root).model
+    m = order_data(spark, root, **limits).model
     return as_customer_item(m.dev.select("user", "item", F.col("d").alias("deviation")))
 
 
-def missing_raters_per_item(spark: SparkSession, root: str) -> DataFrame:
+def missing_raters_per_item(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Per product: raters and customers of the matrix who did not rate it."""
-    m = order_data(spark, root).model
+    m = order_data(spark, root, **limits).model
     return as_customer_item(
         m.items.select("item", "raters", (F.lit(m.n_users) - F.col("raters")).cast("long").alias("missing"))
     )
 
 
-def min_max_normalised_ratings(spark: SparkSession, root: str) -> DataFrame:
+def min_max_normalised_ratings(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Mean-filled matrix scaled to [0, 1] by its min and max, with the inverse mapping."""
-    return as_customer_item(rt.min_max_normalised(order_data(spark, root).model))
+    return as_customer_item(rt.min_max_normalised(order_data(spark, root, **limits).model))
 
 
-def rating_cell_sums(spark: SparkSession, root: str) -> DataFrame:
+def rating_cell_sums(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cells holding the sum and count of review scores instead of their mean."""
-    return rt.rating_cell_sums(order_data(spark, root).filtered)
+    return rt.rating_cell_sums(order_data(spark, root, **limits).filtered)
 
 
 def interactions_for_year(spark: SparkSession, root: str, year: int = 2017) -> DataFrame:
@@ -115,9 +115,9 @@ def last_occurrence_codes(spark: SparkSession, root: str) -> DataFrame:
     return ops.last_occurrence_codes(order_data(spark, root).interactions)
 
 
-def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+def distinct_counts(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Rows, distinct customers and distinct products before and after the top filter."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
 
     def summary(df: DataFrame, stage: str) -> DataFrame:
         return df.agg(

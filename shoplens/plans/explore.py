@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import explore as ex
 from shoplens.plans.context import OrderData, order_data
+from shoplens.session import checkpoint_root
 
 RAW_TABLES = ("purchases", "buyers", "purchase_lines", "products", "reviews")
 
@@ -105,6 +106,8 @@ def revenue_month_by_year(spark: SparkSession, root: str) -> DataFrame:
     long table to name the pivot columns."""
     data = order_data(spark, root)
     long = ex.revenue_by_year_month(data.tables["purchases"], data.tables["buyers"], data.lines)
+    checkpoint_root(spark)
+    long = long.checkpoint()
     years = [r["year"] for r in long.select("year").distinct().orderBy("year").collect()]
     return long.groupBy("month").pivot("year", years).agg(F.sum("revenue")).orderBy("month")
 
@@ -118,7 +121,9 @@ def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     per = lines.groupBy("seller_id").agg(
         F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), F.count(F.lit(1)).alias("lines")
     )
-    total = lines.agg(F.sum("price")).first()[0] or 0.0
+    checkpoint_root(spark)
+    per = per.checkpoint()
+    total = per.agg(F.sum("revenue")).first()[0] or 0.0
     share = F.col("revenue") * F.lit(100.0) / F.lit(total) if total else F.lit(None).cast("double")
     return per.select("seller_id", "revenue", "freight", "lines", share.alias("revenue_share_pct"))
 

@@ -14,67 +14,67 @@ def _pairs(df: DataFrame, *cols: str) -> DataFrame:
     return df.select("user_a", "user_b", *cols)
 
 
-def user_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
+def user_cosine_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine similarity of every two customers' mean-filled rating vectors."""
-    return sim.user_cosine(order_data(spark, root).model)
+    return sim.user_cosine(order_data(spark, root, **limits).model)
 
 
-def user_adjusted_cosine(spark: SparkSession, root: str) -> DataFrame:
+def user_adjusted_cosine(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine after subtracting each customer's own mean entry."""
-    s = sim.user_similarities(order_data(spark, root).model)
+    s = sim.user_similarities(order_data(spark, root, **limits).model)
     return s.select("user_a", "user_b", F.col("adjusted").alias("similarity"))
 
 
-def item_centred_cosine(spark: SparkSession, root: str) -> DataFrame:
+def item_centred_cosine(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine after subtracting each product's mean (unrated entries become zero)."""
-    s = sim.user_similarities(order_data(spark, root).model)
+    s = sim.user_similarities(order_data(spark, root, **limits).model)
     return s.select("user_a", "user_b", F.col("item_centred").alias("similarity"))
 
 
-def user_triangle_similarity(spark: SparkSession, root: str) -> DataFrame:
+def user_triangle_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Triangle-prime similarity: 1 - distance / summed lengths of the filled vectors."""
-    return _pairs(sim.user_similarities(order_data(spark, root).model), "triangle")
+    return _pairs(sim.user_similarities(order_data(spark, root, **limits).model), "triangle")
 
 
-def user_urp_similarity(spark: SparkSession, root: str) -> DataFrame:
+def user_urp_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """User rating preference similarity from mean and spread of the filled vectors."""
-    return _pairs(sim.user_similarities(order_data(spark, root).model), "urp")
+    return _pairs(sim.user_similarities(order_data(spark, root, **limits).model), "urp")
 
 
-def user_itr_similarity(spark: SparkSession, root: str) -> DataFrame:
+def user_itr_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """ITR = Triangle-prime * URP for every two customers."""
-    return _pairs(sim.user_similarities(order_data(spark, root).model), "triangle", "urp", "itr")
+    return _pairs(sim.user_similarities(order_data(spark, root, **limits).model), "triangle", "urp", "itr")
 
 
-def urp_additive_similarity(spark: SparkSession, root: str) -> DataFrame:
+def urp_additive_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Additive rating preference similarity (sum of mean and spread gaps)."""
-    return _pairs(sim.user_similarities(order_data(spark, root).model), "urp_add")
+    return _pairs(sim.user_similarities(order_data(spark, root, **limits).model), "urp_add")
 
 
-def item_itr_similarity(spark: SparkSession, root: str) -> DataFrame:
+def item_itr_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """ITR between every two products over their mean-filled columns."""
-    return sim.item_itr(order_data(spark, root).model)
+    return sim.item_itr(order_data(spark, root, **limits).model)
 
 
-def similar_user_pairs_above_threshold(spark: SparkSession, root: str, min_similarity: float = 0.8) -> DataFrame:
+def similar_user_pairs_above_threshold(spark: SparkSession, root: str, min_similarity: float = 0.8, **limits: int | None) -> DataFrame:
     """Customer pairs whose cosine similarity exceeds ``min_similarity``."""
-    s = sim.user_cosine(order_data(spark, root).model)
+    s = sim.user_cosine(order_data(spark, root, **limits).model)
     return s.where(F.col("similarity") > F.lit(min_similarity))
 
 
-def unrated_item_scores_cosine(spark: SparkSession, root: str) -> DataFrame:
+def unrated_item_scores_cosine(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Predicted score of every unrated product per customer (cosine-weighted)."""
-    return as_customer_item(rc.cosine_scores(order_data(spark, root).model))
+    return as_customer_item(rc.cosine_scores(order_data(spark, root, **limits).model))
 
 
-def unrated_item_scores_itr(spark: SparkSession, root: str) -> DataFrame:
+def unrated_item_scores_itr(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Predicted score with rounded-up upper-triangular ITR weights (later customers weigh 1)."""
-    return as_customer_item(rc.later_user_scores(order_data(spark, root).model))
+    return as_customer_item(rc.later_user_scores(order_data(spark, root, **limits).model))
 
 
-def rounded_inferred_ratings(spark: SparkSession, root: str) -> DataFrame:
+def rounded_inferred_ratings(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine scores with a whole-star inferred rating (halves to even)."""
-    s = rc.cosine_scores(order_data(spark, root).model)
+    s = rc.cosine_scores(order_data(spark, root, **limits).model)
     whole = round_half_even(round_half_even("score", 9)).cast("int")
     return as_customer_item(s.withColumn("inferred_rating", whole))
 
@@ -92,21 +92,21 @@ def recommend_from_scores(data: OrderData, scores: DataFrame, k: int = 2) -> Dat
     )
 
 
-def recommend_top_k_cosine(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def recommend_top_k_cosine(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated products per customer by cosine-weighted score, with category and price."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     return recommend_from_scores(data, rc.cosine_scores(data.model), k)
 
 
-def recommend_top_k_itr(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def recommend_top_k_itr(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated products per customer by upper-triangular ITR-weighted score."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     return recommend_from_scores(data, rc.later_user_scores(data.model), k)
 
 
-def recommend_top_k_itr_symmetric(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def recommend_top_k_itr_symmetric(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated products per customer weighted by the full symmetric ITR matrix."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     w = sim.user_similarities(data.model).select("user_a", "user_b", F.col("itr").alias("w"))
     return recommend_from_scores(data, rc.weighted_scores(data.model, w), k)
 
@@ -128,20 +128,20 @@ def bought_items(data: OrderData, k: int | None = 2) -> DataFrame:
     )
 
 
-def bought_items_top_k(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+def bought_items_top_k(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """The k best-rated products each customer bought, category kept even when missing."""
-    b = bought_items(order_data(spark, root), k)
+    b = bought_items(order_data(spark, root, **limits), k)
     return b.select("customer_unique_id", "product_id", "rating", "product_category_name", "price")
 
 
-def bought_items_all(spark: SparkSession, root: str) -> DataFrame:
+def bought_items_all(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Full rated purchase history per customer, ordered by rating."""
-    return bought_items(order_data(spark, root), None)
+    return bought_items(order_data(spark, root, **limits), None)
 
 
-def knn_recommendations(spark: SparkSession, root: str, neighbours: int = 100, top_n: int = 10) -> DataFrame:
+def knn_recommendations(spark: SparkSession, root: str, neighbours: int = 100, top_n: int = 10, **limits: int | None) -> DataFrame:
     """Top-n unrated products per customer scored from the most similar customers."""
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     pairs = sim.user_cosine(data.model)
     scores = rc.knn_scores(data.model, pairs, neighbours)
     top = rc.top_k(scores, top_n)
@@ -154,14 +154,14 @@ def knn_recommendations(spark: SparkSession, root: str, neighbours: int = 100, t
 
 
 def recommend_for_customer(
-    spark: SparkSession, root: str, customer_idx: int = 0, nr_of_items: int = 2, cluster: bool = False
+    spark: SparkSession, root: str, customer_idx: int = 0, nr_of_items: int = 2, cluster: bool = False, **limits: int | None
 ) -> DataFrame:
     """Recommendations for the customer at position ``customer_idx`` (plain or clustered).
 
     Runs the all-customer job and filters it to one customer; an unknown position
     raises ``IndexError``.
     """
-    data = order_data(spark, root)
+    data = order_data(spark, root, **limits)
     model = data.model
     found = model.users.where(F.col("user_idx") == F.lit(customer_idx)).select("user").limit(1).collect()
     if not found:

@@ -67,6 +67,9 @@ class CellStore:
         return self.spark.read.parquet(entries[-1]["version"])
 
     def create(self, sums: DataFrame, period: str) -> None:
+        """Store the first cells; an error if the folder has a cell table already."""
+        if self._ledger():
+            raise FileExistsError(f"{self.folder} has a cell table; merge into it")
         version = os.path.join(self.folder, "v0")
         sums.write.mode("overwrite").parquet(version)
         self._record(0, period, version)

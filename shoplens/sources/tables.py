@@ -41,16 +41,16 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
 def distinct_rows(df: DataFrame, name: str, *cols: str) -> DataFrame:
     """Project ``cols`` (default: all) and count exact repeated rows once.
 
-    The rows are first hash-partitioned on the table's copy key; the distinct then
-    runs inside those partitions without a second exchange, and a following join on
-    the same key reuses the partitioning.
+    The rows are first hash-partitioned on the order, or else on the table's copy key; the
+    distinct then runs inside those partitions without a second exchange, and a following
+    join on the order reuses the partitioning.
     """
     key = list(COPY_KEYS[name])
     projected = df.select(*(cols or df.columns))
     missing = [k for k in key if k not in projected.columns]
     if missing:
         return projected.distinct()
-    return projected.repartition(*key).distinct()
+    return projected.repartition(*(["order_id"] if "order_id" in key else key)).distinct()
 
 
 class Tables:

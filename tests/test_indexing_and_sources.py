@@ -20,13 +20,10 @@ def test_row_positions_follow_the_order_across_partitions(spark):
     assert by_pos == sorted(by_pos)
 
 
-def test_dense_index_both_paths_agree(spark):
+def test_dense_index_ranks_distinct_keys(spark):
     df = spark.createDataFrame([(f"u{i % 37}",) for i in range(200)], "user string")
-    small = {r["user"]: r["i"] for r in dense_index(df, "user", "i", 37).collect()}
-    large = {r["user"]: r["i"] for r in dense_index(df, "user", "i", None).collect()}
-    assert small == large
-    assert sorted(small.values()) == list(range(37))
-    assert [u for u, _ in sorted(small.items(), key=lambda t: t[1])] == sorted(small)
+    got = {r["user"]: r["i"] for r in dense_index(df, "user", "i").collect()}
+    assert got == {user: i for i, user in enumerate(sorted({f"u{i % 37}" for i in range(200)}))}
 
 
 def test_upper_pairs_and_grid_counts(spark):

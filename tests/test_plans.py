@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from shoplens.operators.interactions import interactions_from_tables
 from shoplens.plans import core, recommendations
+from shoplens.plans.context import order_data
+from shoplens.sources import Tables
 
 
 def physical(df) -> str:
@@ -33,3 +36,25 @@ def test_year_job_prunes_partitions(spark, folder):
     plan = physical(core.interactions_for_year(spark, folder, 2017))
     assert "PartitionFilters: [isnotnull(purchase_year" in plan
     assert "(purchase_year" in plan and "= 2017)" in plan
+
+
+def test_lines_and_reviews_are_shuffled_once(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(interactions_from_tables(Tables(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
+def test_jobs_share_stored_tables_on_any_storage(spark, folder):
+    assert order_data(spark, f"file:{folder}") is order_data(spark, f"file:{folder}")
+
+
+def test_limits_are_parameters(spark, folder):
+    rows = core.top_filter_interactions(spark, folder, item_number=7, user_number=5)
+    assert rows.select("product_id").distinct().count() <= 7
+    assert rows.select("customer_unique_id").distinct().count() == 5
+    users = core.user_index(spark, folder, item_number=7, user_number=5)
+    assert 0 < users.count() <= 5

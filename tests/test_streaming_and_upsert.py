@@ -89,6 +89,8 @@ def test_cell_merge_equals_scratch_and_rerun_is_noop(spark, data_dir):
     store = upsert.CellStore(spark, tempfile.mkdtemp(prefix="cells-"))
     store.create(upsert.period_sums(i, None, None), "all")
     assert store.merge(upsert.period_sums(i, None, None), "all") is False
+    with pytest.raises(FileExistsError):
+        store.create(upsert.period_sums(i, None, None), "again")
 
 
 def test_loader_counts_and_schema_check(spark, data_dir):
