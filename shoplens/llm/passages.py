@@ -7,8 +7,8 @@ strings that share an anchor form a run. A run goes through the cluster as an an
 bytes and a position, so that nothing is compared but runs with equal anchors:
 
 * of runs with equal bytes, all but the earliest are repeats; each task first settles those it holds itself;
-* where runs share an anchor and differ, the bytes of one of each kind are fetched, and their strings
-  are compared one by one.
+* where runs share an anchor and differ, the bytes of one of each kind are fetched. A run-length index
+  (``run_index``) is built from them, through which each streams to mark its matches with earlier ones.
 
 Defined results: a null text counts as empty. Rows that repeat a key and its text are the same
 document, so neither repeats the other. A null key comes last in the order.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from shoplens.llm.run_index import find_repeats
 from shoplens.llm.texts import map_batches, runs, stored
 
 LENGTH, GRAM = 100, 16
@@ -165,23 +166,20 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=["anchor", "doc", "uid", "start", "bytes"])
 
 
-def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of runs with equal anchors that an earlier run has, too."""
+def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of runs with equal anchors that an earlier run has, too, found by a run-length index of these runs."""
     for table in whole_groups(batches):
-        seen: dict[bytes, tuple] = {}
-        found, before = [], None
-        for anchor, doc, uid, start, data in zip(*(c.to_pylist() for c in table.columns), strict=True):
-            if anchor != before:
-                seen, before = {}, anchor
-            for i in range(len(data) - LENGTH + 1):
-                place = (doc, uid, start + i)
-                if seen.setdefault(data[i : i + LENGTH], place) != place:
-                    if found and found[-1][1] == uid and found[-1][3] == start + i - 1:
-                        found[-1][3] += 1
-                    else:
-                        found.append([doc, uid, start + i, start + i])
-        columns = list(zip(*found, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "uid", "start", "stop"])
+        anchor, doc, uid, start = (c.to_numpy() for c in table.columns[:4])
+        # equal places get one number: a repeated row does not repeat itself
+        new = np.ones(len(anchor), dtype=bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in (anchor, doc, uid, start)], axis=0)
+        which, offset = find_repeats(table.column(4).to_pylist(), np.cumsum(new), LENGTH)
+        first = np.ones(len(which), dtype=bool)
+        first[1:] = (which[1:] != which[:-1]) | (offset[1:] != offset[:-1] + 1)
+        last = np.append(first[1:], True)[: len(first)]
+        found = which[first]
+        spans = [doc[found], uid[found], start[found] + offset[first], start[found] + offset[last]]
+        yield _table(spans, ["doc", "uid", "start", "stop"])
 
 
 def cut_spans(data: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
@@ -206,7 +204,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     single = texts.filter(F.octet_length("text") >= LENGTH).join(asked, "uid").select("doc", "uid", "text", "asked")
     fetched = map_batches(single, _fetch, "anchor long, doc long, uid long, start long, bytes binary")
     fetched = fetched.repartition("anchor").sortWithinPartitions("anchor", "doc", "uid", "start")
-    spans = map_batches(fetched, _compare_strings, "doc long, uid long, start long, stop long")
+    spans = map_batches(fetched, _match_runs, "doc long, uid long, start long, stop long")
     spans = spans.unionByName(compared.filter("not open").select("doc", "uid", "start", "stop"))
     spans = spans.groupBy(F.col("uid").alias("_uid")).agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
     new = ["kept", "n_bytes", "n_spans"]
