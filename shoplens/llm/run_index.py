@@ -15,16 +15,34 @@ import numpy as np
 
 #: Letters of 9 bits that one sort key of 63 bits holds.
 PACKED = 7
+#: Runs that a step tries one after another before it searches among all.
+NEAR_RUNS = 4
 
 
 @dataclass
 class RunIndex:
-    """Per run: first row, the row to which a step leads from it, and the earliest passage of its block."""
+    """Per run: first row, the row to which a step leads from it and that row's run, and the earliest passage of its block."""
 
     heads: np.ndarray
     steps: np.ndarray
+    targets: np.ndarray
     earliest: np.ndarray
 
+    def run_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.heads, rows, side="right") - 1
+
+    def step(self, rows: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and runs of the suffixes that are one byte longer; most lie in the run where the old run's first row leads, or next to it."""
+        rows = self.steps[run] + rows - self.heads[run]
+        run = self.targets[run]
+        beyond = np.arange(len(rows))
+        for _ in range(NEAR_RUNS):
+            beyond = beyond[self.heads[np.minimum(run[beyond] + 1, len(self.heads) - 1)] <= rows[beyond]]
+            beyond = beyond[run[beyond] + 1 < len(self.heads)]
+            run[beyond] += 1
+        run[beyond] = self.run_of(rows[beyond])
+        return rows, run
+
 
 def _packed(letters: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The next letters of each place as one number, zero from the end of the passage on."""
@@ -81,7 +99,9 @@ def build_index(letters: np.ndarray, sizes: np.ndarray, number: np.ndarray, leng
     steps = np.empty(len(heads), dtype=np.int64)
     steps[by_letter] = np.cumsum(runs[by_letter]) - runs[by_letter]
     earliest = np.minimum.reduceat(number[passage[order]], np.flatnonzero(blocks))
-    return RunIndex(heads, steps, earliest[np.cumsum(blocks)[heads] - 1])
+    targets = np.empty(len(heads), dtype=np.int64)
+    targets[by_letter] = np.searchsorted(heads, steps[by_letter], side="right") - 1
+    return RunIndex(heads, steps, targets, earliest[np.cumsum(blocks)[heads] - 1])
 
 
 def find_repeats(passages: list[bytes], number: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +115,13 @@ def find_repeats(passages: list[bytes], number: np.ndarray, length: int) -> tupl
     # the suffixes without a letter are the first rows, in the order of the passages
     rows = np.argsort(-sizes, kind="stable")
     streamed, active = rows.copy(), np.searchsorted(-sizes[rows], -np.arange(sizes.max() + 1), side="right")
-    found = []
+    found, run = [], index.run_of(rows)
     for matched, count in enumerate(active):
-        rows = rows[:count]
-        run = np.searchsorted(index.heads, rows, side="right") - 1
+        rows, run = rows[:count], run[:count]
         if matched >= length:
             again = streamed[:count][index.earliest[run] < number[streamed[:count]]]
             found.append((again, sizes[again] - matched))
-        rows = index.steps[run] + rows - index.heads[run]
+        rows, run = index.step(rows, run)
     if not found:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     which, start = (np.concatenate(c) for c in zip(*found, strict=True))
