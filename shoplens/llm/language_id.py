@@ -1,10 +1,10 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Counts of character 4-grams come from every learning row through a Spark aggregation. The
-models are evaluated once for every n-gram seen in any language and stored as sorted arrays of
-hashes with one column of log probabilities per language, so that a text is scored for all
-languages by one search per character. The language with the lowest cross-entropy per character
-wins. A text whose cross-entropy lies far above what its language shows on the learning rows is
+Counts of character 4-grams come from every learning row through a Spark aggregation, and Spark
+joins turn all of them into log probabilities. These go, sorted by n-gram, into one file that Spark
+copies to each executor. Tasks map it into memory, so that the model may be larger than the memory
+of a task, and search it once for each different n-gram of a run of texts. The language with the
+lowest cross-entropy per character wins. A text whose cross-entropy lies far above what its language shows on the learning rows is
 marked as not accepted.
 
 Defined results: a null text or a text without a letter has language ``und``, score 0 and is not
@@ -14,12 +14,17 @@ language that sorts first.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
@@ -28,8 +33,6 @@ from shoplens.llm.texts import code_points, map_batches, runs, stored, with_text
 
 ORDER = 4
 UNKNOWN = "und"
-#: 4-grams that a language's model keeps at most, the most frequent first, which bounds the broadcast model.
-MODEL_GRAMS = 400_000
 #: A text is accepted up to so many nats per character above its language's own mean ...
 SLACK = 1.0
 #: ... plus so many standard errors, which matter for short texts only.
@@ -40,6 +43,8 @@ SURE_CHARS = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = [np.uint64((1 << 16 * n) - 1) for n in range(ORDER + 1)]
 _SPACE = 32
+#: An entry of the model file: an n-gram or context, the language's position, and a logarithm.
+_ENTRY = np.dtype([("key", np.int64), ("language", np.int32), ("value", np.float32)])
 
 
 @cache
@@ -118,91 +123,44 @@ def count_grams(df: DataFrame, text: str, language: str) -> DataFrame:
     return partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 
-class HashTable:
-    """Sorted array of 64-bit hashes with the first position for each leading bit pattern."""
-
-    def __init__(self, keys: np.ndarray):
-        hashes = keys * _ODD
-        self.order = np.argsort(hashes)
-        self.hashes = np.append(hashes[self.order], np.uint64(2**64 - 1))
-        bits = max(1, int(len(keys) * 2).bit_length())
-        self.shift = np.uint64(64 - bits)
-        heads = np.arange(1 << bits, dtype=np.uint64) << self.shift
-        self.starts = np.searchsorted(self.hashes[:-1], heads).astype(np.int32)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of each key, and whether it is there."""
-        hashes = keys * _ODD
-        at = self.starts[hashes >> self.shift]
-        behind = np.flatnonzero(self.hashes[at] < hashes)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.hashes[at[behind]] < hashes[behind]]
-        return at, (self.hashes[at] == hashes) & (at < len(self.hashes) - 1)
-
-
-class _Counts:
-    """Kneser-Ney statistics of one language: full counts for 4-grams, continuation counts below."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        self.grams, self.counts = {ORDER: grams[order]}, {ORDER: counts[order].astype(float)}
-        for n in range(ORDER - 1, 0, -1):
-            self.grams[n], kinds = np.unique(self.grams[n + 1] & _LAST[n], return_counts=True)
-            self.counts[n] = kinds.astype(float)
-        self.contexts, self.totals, self.kinds, self.discount = {}, {}, {}, {}
-        for n in range(ORDER, 0, -1):
-            self.contexts[n], where = np.unique(self.grams[n] >> np.uint64(16), return_inverse=True)
-            self.totals[n] = np.bincount(where, weights=self.counts[n])
-            self.kinds[n] = np.bincount(where).astype(float)
-            once, twice = (self.counts[n] == 1).sum(), (self.counts[n] == 2).sum()
-            self.discount[n] = once / (once + 2 * twice) if once and twice else 0.5
-
-    @staticmethod
-    def _look(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-        return np.where(sorted_keys[at] == keys, values[at], 0.0)
-
-    def backoff(self, n: int, contexts: np.ndarray) -> np.ndarray:
-        """Weight of the shorter model after each context; 1 after a context never seen."""
-        total = self._look(self.contexts[n], self.totals[n], contexts)
-        kinds = self._look(self.contexts[n], self.kinds[n], contexts)
-        return np.where(total > 0, self.discount[n] * kinds / np.maximum(total, 1), 1.0)
-
-    def probability(self, n: int, grams: np.ndarray, symbols: int) -> np.ndarray:
-        if n == 0:
-            return np.full(len(grams), 1.0 / symbols)
-        contexts = grams >> np.uint64(16)
-        total = np.maximum(self._look(self.contexts[n], self.totals[n], contexts), 1)
-        own = np.maximum(self._look(self.grams[n], self.counts[n], grams) - self.discount[n], 0) / total
-        return own + self.backoff(n, contexts) * self.probability(n - 1, grams & _LAST[n - 1], symbols)
+@cache
+def _entries(file: str) -> np.ndarray:
+    return np.asarray(np.memmap(SparkFiles.get(file), _ENTRY, "r"))
 
 
 @dataclass
 class LanguageModel:
-    """Log probabilities of all languages side by side, by n-gram hash."""
+    """Log probabilities of all languages in a file that Spark has copied to every machine.
+
+    The file holds two tables per order n, from 1 on: the n-grams with their log probabilities, and the
+    contexts with the log weights of the shorter model. ``starts`` says where each table starts.
+    """
 
     languages: list[str]
-    grams: dict[int, HashTable]
-    logs: dict[int, np.ndarray]
-    contexts: dict[int, HashTable]
-    backoffs: dict[int, np.ndarray]
-    unseen: np.ndarray
+    file: str
+    starts: np.ndarray
+    unseen: float
     mean: np.ndarray
     deviation: np.ndarray
 
+    def _find(self, table: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entries of the keys: position of the key, language and value."""
+        entries = _entries(self.file)[self.starts[table] : self.starts[table + 1]]
+        first = np.searchsorted(entries["key"], keys.view(np.int64))
+        count = np.searchsorted(entries["key"], keys.view(np.int64), side="right") - first
+        found = entries[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
+        return np.repeat(np.arange(len(keys)), count), found["language"], found["value"]
+
     def log_probabilities(self, grams: np.ndarray, n: int = ORDER) -> np.ndarray:
         if n == 0:
-            return np.broadcast_to(self.unseen, (len(grams), len(self.languages)))
-        at, found = self.grams[n].find(grams)
-        if found.all():
-            return self.logs[n][at]
-        out = self.logs[n][np.minimum(at, len(self.logs[n]) - 1)]
-        missing = np.flatnonzero(~found)
-        contexts, known = self.contexts[n].find(grams[missing] >> np.uint64(16))
-        back = np.where(known[:, None], self.backoffs[n][np.minimum(contexts, len(self.backoffs[n]) - 1)], 0)
-        out[missing] = back + self.log_probabilities(grams[missing] & _LAST[n - 1], n - 1)
-        return out
+            return np.full((len(grams), len(self.languages)), self.unseen, np.float32)
+        distinct, where = np.unique(grams, return_inverse=True)
+        out = self.log_probabilities(distinct & _LAST[n - 1], n - 1)
+        row, language, weight = self._find(2 * n - 1, distinct >> np.uint64(16))
+        out[row, language] += weight
+        row, language, log = self._find(2 * n - 2, distinct)
+        out[row, language] = log
+        return out[where]
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean negative log probability per symbol for each text and language; symbols per text."""
@@ -215,49 +173,80 @@ class LanguageModel:
         return -sums / np.maximum(lengths, 1)[:, None], lengths
 
 
-def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-    """Models from the 4-gram counts of each language."""
-    languages = sorted(counts)
-    models = [_Counts(*counts[name]) for name in languages]
-    symbols = len(np.unique(np.concatenate([m.grams[1] for m in models]))) + 1
-    grams, logs, contexts, backoffs = {}, {}, {}, {}
+def _last(n: int):
+    return F.col("gram").bitwiseAND(F.lit(int(_LAST[n])))
+
+
+def _smooth(grams: DataFrame, shorter: DataFrame | None, symbols: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """Kneser-Ney probabilities ``p`` of counted n-grams, and the weight of the shorter model after each context."""
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
+    discounts = grams.groupBy("language").agg(discount.alias("discount"))
+    rows = grams.withColumn("context", F.shiftrightunsigned("gram", 16))
+    contexts = rows.groupBy("language", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    contexts = contexts.join(F.broadcast(discounts), "language")
+    contexts = stored(contexts.withColumn("weight", F.col("discount") * F.col("kinds") / F.col("total")), f"contexts-{n}")
+    rows = rows.join(contexts, ["language", "context"])
+    if shorter is None:
+        rows = rows.withColumn("rest", F.lit(1 / symbols))
+    else:
+        rest = shorter.select("language", F.col("gram").alias("end"), F.col("p").alias("rest"))
+        rows = rows.withColumn("end", _last(n - 1)).join(rest, ["language", "end"])
+    p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("rest")
+    return stored(rows.select("language", "gram", "n", p.alias("p")), f"probabilities-{n}"), contexts
+
+
+def build_model(counts: DataFrame) -> LanguageModel | None:
+    """Models from a table of 4-gram counts (language, gram, n): full counts for 4-grams, continuation counts below."""
+    grams = {ORDER: counts}
+    for n in range(ORDER - 1, 0, -1):
+        shorter = grams[n + 1].groupBy("language", _last(n).alias("gram")).agg(F.count("*").alias("n"))
+        grams[n] = stored(shorter, f"character-grams-{n}")
+    symbols = grams[1].select("gram").distinct().count() + 1
+    known, tables = None, []
     for n in range(1, ORDER + 1):
-        keys = np.unique(np.concatenate([m.grams[n] for m in models]))
-        grams[n] = HashTable(keys)
-        logs[n] = np.log([m.probability(n, keys, symbols) for m in models]).T[grams[n].order].astype(np.float32)
-        heads = np.unique(keys >> np.uint64(16))
-        contexts[n] = HashTable(heads)
-        backoffs[n] = np.log([m.backoff(n, heads) for m in models]).T[contexts[n].order].astype(np.float32)
-    mean, deviation = [], []
-    for m in models:
-        surprise, weight = -np.log(m.probability(ORDER, m.grams[ORDER], symbols)), m.counts[ORDER]
-        mean.append(np.average(surprise, weights=weight))
-        deviation.append(np.sqrt(np.average((surprise - mean[-1]) ** 2, weights=weight)))
-    unseen = np.full(len(models), -np.log(symbols), np.float32)
-    return LanguageModel(languages, grams, logs, contexts, backoffs, unseen, np.array(mean), np.array(deviation))
+        known, contexts = _smooth(grams[n], known, symbols, n)
+        for frame, key, value in ((known, "gram", "p"), (contexts, "context", "weight")):
+            tables.append(frame.select(F.lit(len(tables)).alias("table"), F.col(key).alias("key"), "language", F.log(value).alias("value")))
+    surprise, total = -F.log("p"), F.sum("n")
+    mean, square = F.sum(F.col("n") * surprise) / total, F.sum(F.col("n") * surprise * surprise) / total
+    known = sorted(known.groupBy("language").agg(mean.alias("mean"), square.alias("square")).collect())
+    if not known:
+        return None
+    languages = [r["language"] for r in known]
+    mean, square = np.array([r["mean"] for r in known]), np.array([r["square"] for r in known])
+    file, starts = _write_entries(reduce(DataFrame.unionAll, tables), languages)
+    return LanguageModel(languages, file, starts, -np.log(symbols), mean, np.sqrt(np.maximum(square - mean**2, 0)))
+
+
+def _write_entries(tables: DataFrame, languages: list[str]) -> tuple[str, np.ndarray]:
+    """Write the sorted entries to a file that Spark copies to all executors: its name, and where each table starts.
+
+    Only one partition at a time is in the driver's memory.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(languages, pa.string())
+        for batch in batches:
+            entries = np.empty(batch.num_rows, _ENTRY)
+            entries["key"], entries["value"] = batch.column(1).to_numpy(), batch.column(3).to_numpy()
+            entries["language"] = pc.index_in(batch.column(2), names).to_numpy()
+            sizes = np.bincount(batch.column(0).to_numpy(), minlength=2 * ORDER)
+            yield pa.RecordBatch.from_pydict({"sizes": pa.array([sizes.tolist()], pa.list_(pa.int64())), "entries": [entries.tobytes()]})
+
+    spark, sizes = tables.sparkSession, np.zeros(2 * ORDER, dtype=np.int64)
+    path = Path(tempfile.mkdtemp(prefix="shoplens-")) / f"language-model-{uuid.uuid4().hex}"
+    with path.open("wb") as out:
+        for row in map_batches(tables.orderBy("table", "key"), pack, "sizes array<long>, entries binary").toLocalIterator():
+            out.write(row["entries"])
+            sizes += row["sizes"]
+    spark.sparkContext.addFile(str(path))
+    return path.name, np.concatenate(([0], np.cumsum(sizes)))
 
 
 def train_language_model(df: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel | None:
     """Count over all rows with text and language, then build the models; None if there is no such row."""
-    counted = stored(count_grams(df, text, language), "character-grams").withColumn("size", F.floor(F.log2("n")))
-    sizes: dict[str, dict[int, int]] = {}
-    for row in counted.groupBy("language", "size").count().collect():
-        sizes.setdefault(row["language"], {})[row["size"]] = row["count"]
-    kept = F.lit(False)
-    for name, by_size in sizes.items():
-        least, total = 64, 0
-        for size in sorted(by_size, reverse=True):
-            total += by_size[size]
-            if total > MODEL_GRAMS:
-                break
-            least = size
-        kept |= (F.col("language") == name) & (F.col("size") >= least)
-    table = counted.filter(kept).select("language", "gram", "n").toArrow()
-    if not table.num_rows:
-        return None
-    names = table.column("language").to_pandas().to_numpy()
-    grams, n = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy()
-    return build_model({name: (grams[names == name], n[names == name]) for name in set(names)})
+    return build_model(stored(count_grams(df, text, language), f"character-grams-{ORDER}"))
 
 
 def identify_languages(df: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

@@ -33,10 +33,20 @@ def test_no_learning_rows_and_no_rows(spark):
     assert identify_languages(spark.createDataFrame([("a b",)], "text string"), model).first().lang_pred == "und"
 
 
-def test_probabilities_after_each_context_sum_to_one():
+def test_probabilities_after_each_context_sum_to_one(spark):
     grams = np.array([[97, 98, 97, s] for s in (97, 98, 99)] + [[98, 97, 98, 97]], dtype=np.uint64)
     packed = grams @ np.array([1 << 48, 1 << 32, 1 << 16, 1], dtype=np.uint64)
-    model = build_model({"x": (packed, np.array([5, 2, 1, 3]))})
+    rows = [("x", int(gram), n) for gram, n in zip(packed, [5, 2, 1, 3], strict=True)]
+    model = build_model(spark.createDataFrame(rows, "language string, gram long, n long"))
     for context in (packed[0] >> np.uint64(16), np.uint64(0)):
         following = (context << np.uint64(16)) + np.array([97, 98, 99, 100], dtype=np.uint64)
         assert abs(np.exp(model.log_probabilities(following).astype(float)).sum() - 1) < 1e-5
+
+
+def test_a_language_with_very_many_rare_grams_is_learned_whole(spark):
+    """Random characters, made up for the test: nearly all of their 600,000 4-grams occur once."""
+    codes = np.random.default_rng(3).integers(0x4E00, 0x5600, size=(100, 6000))
+    texts = ["".join(map(chr, row)) for row in codes.tolist()]
+    docs = spark.createDataFrame([("zh", t) for t in texts] + LEARN, "lang string, text string")
+    out = identify_languages(docs.filter("lang = 'zh'"), train_language_model(docs)).collect()
+    assert len(out) == 100 and all(r.lang_pred == "zh" and r.accepted for r in out)
