@@ -4,6 +4,9 @@ Every page is read into blocks of text, each with the path of containers around
 with their classes without numbers. Each page scores its containers by how much running text
 they hold and how little of it is links. The pages of a host vote on their best container path, in
 Spark, and the winning paths of a host are then used to read each of its pages again.
+A winning path is widened on each page to the whole article around it, so that a title, a lead or
+paragraphs beside the longest part stay.
+
 Containers that are never part of an article (menus, headers, footers, sidebars, notices,
 adverts, forms, comments, scripts) are left out wherever they stand.
 
@@ -144,12 +147,41 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str:
     return min(scores, key=lambda p: (-scores[p], p), default="")
 
 
+def whole_article(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """The article or main element around a container, if it holds half of the page's running text or more.
+
+    Otherwise the outermost container that adds more running text than links.
+    """
+    plain: dict[str, int] = {}
+    linked: dict[str, int] = {}
+    for own, text, links in blocks:
+        while True:
+            plain[own] = plain.get(own, 0) + len(text) - links
+            linked[own] = linked.get(own, 0) + links
+            if not own:
+                break
+            own = own.rpartition("/")[0]
+    around = [path]
+    while around[-1]:
+        around.append(around[-1].rpartition("/")[0])
+    marked = next((p for p in around if re.split(r"[./]", p.rpartition("/")[2])[0] in ("article", "main")), None)
+    if marked is not None:
+        path = marked
+        if 2 * plain[path] >= plain[""]:
+            return path
+    for outer in around[around.index(path) + 1 :]:
+        if plain[outer] - plain[path] > linked[outer] - linked[path]:
+            path = outer
+    return path
+
+
 def text_under(blocks: list[tuple[str, str, int]], paths: list[str]) -> str:
-    """The blocks within the first of ``paths`` that the page has, joined by line breaks."""
+    """The blocks of the article around the first of ``paths`` that the page has, joined by line breaks."""
+    known = {own for own, _, _ in blocks}
     for path in [*paths, best_container(blocks)]:
-        inside = [text for own, text, _ in blocks if own == path or own.startswith(path + "/")]
-        if inside:
-            return "\n".join(inside)
+        if any(own == path or own.startswith(path + "/") for own in known):
+            path = whole_article(blocks, path)
+            return "\n".join(text for own, text, _ in blocks if own == path or own.startswith(path + "/"))
     return ""
 
 

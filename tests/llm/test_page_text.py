@@ -1,4 +1,4 @@
-from shoplens.llm.page_text import extract_main_text, read_blocks
+from shoplens.llm.page_text import extract_main_text, read_blocks, text_under
 
 # Pages are made up for the test.
 LONG = "This is a sentence of the article that has quite a few words in it. " * 3
@@ -30,3 +30,16 @@ def test_article_is_kept_and_furniture_goes(spark):
 
 def test_unclosed_and_stray_tags():
     assert [t for _, t, _ in read_blocks("<div><p>a<div>b</p>c</div></i>d<!-- x --><nav>e")] == ["a", "b", "c", "d"]
+
+
+def test_title_and_lead_beside_the_longest_part_stay():
+    for box in ("article", "div"):
+        html = f'<body><nav>Menu</nav><{box}><h1>Title</h1><p>Lead</p><div class="body"><p>{LONG}</p></div><p>End</p></{box}></body>'
+        assert text_under(read_blocks(html), [f"/body/{box}/div.body"]) == f"Title\nLead\n{LONG.strip()}\nEnd"
+
+
+def test_page_with_its_hosts_container_around_a_small_part_is_whole(spark):
+    usual, other = f'<div class="story"><p>{LONG}</p></div>', f'<div class="story">Intro.</div><div class="long"><p>{LONG}</p></div>'
+    rows = [(i, "http://a.example/", f"<body>{usual if i else other}<div><a href='/'>More pages</a></div></body>") for i in range(5)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found[1] == LONG.strip() and found[0].startswith(f"Intro.\n{LONG.strip()}")
