@@ -8,7 +8,9 @@ A winning path is widened on each page to the whole article around it, so that a
 paragraphs beside the longest part stay.
 
 Containers that are never part of an article (menus, headers, footers, sidebars, notices,
-adverts, forms, comments, scripts) are left out wherever they stand.
+adverts, forms, comments, scripts) are left out wherever they stand. A class or id alone does not
+decide that for a container that holds most of the page's text, as layouts are named for what they
+surround, too ("content has-sidebar").
 
 Defined results: a null or empty page has an empty text. A page that has none of its host's winning
 containers is read by its own best one. Pages without a host vote together.
@@ -48,28 +50,54 @@ _FURNITURE = set(
     "aside widget footer header masthead comment comments disqus reply replies respond share sharing social related recommended "
     "pagination pager toolbar search form tags".split()
 )
+#: Those that name what readers write, which is often longer than the article.
+_READERS = {"comment", "comments", "disqus", "reply", "replies", "respond"}
 _BLOCK_CONTAINERS = {"article", "main", "section", "div", "body", "td", "table", "tbody", "tr", "center", "html", "blockquote"}
 
 
-def _furniture(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element is page furniture, and its name on a path."""
-    classes = ""
+def _furniture(tag: str, attributes: str) -> tuple[bool, str, tuple[str, bool] | None]:
+    """Whether an element is page furniture for sure, its name on a path, and, if a class or id names furniture,
+    these attributes without numbers and whether they name something else in each word as well."""
+    classes, named, partly = "", False, True
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in _ROLES:
-            return True, tag
+            return True, tag, None
         if name in ("class", "id"):
-            if _FURNITURE & set(re.split(r"[^a-z]+", value)) and tag not in ("html", "body", "article", "main"):
-                return True, tag
+            if tag not in ("html", "body", "article", "main"):
+                for word in value.split():
+                    parts = set(re.findall(r"[a-z]+", word))
+                    if parts & _FURNITURE:
+                        named, partly = True, partly and not (parts <= _FURNITURE or parts & _READERS)
             if name == "class":
                 classes = "." + ".".join(sorted(set(re.sub(r"\d+", "", value).split()))) if value else ""
-    return tag in _NEVER, tag + classes
+    return tag in _NEVER, tag + classes, (re.sub(r"\d+", "", attributes), partly) if named else None
+
+
+def _without_furniture(blocks: list[tuple[str, str, int]], named: list[tuple], headed: set) -> list[tuple[str, str, int]]:
+    """The blocks outside containers named as furniture, unless containers of that name hold most running text.
+
+    A name that says nothing but furniture is doubted only if the page's heading is inside.
+    """
+    if not any(named):
+        return blocks
+    left = [(b, names) for b, names in zip(blocks, named, strict=True) if all(n[1] or n in headed for n in names)]
+    held: dict[tuple[str, bool], int] = {}
+    total = 0
+    for (_, text, links), names in left:
+        worth = max(0, len(text) - 2 * links)
+        total += worth
+        for name in names:
+            held[name] = held.get(name, 0) + worth
+    return [b for b, names in left if all(2 * held[n] > total for n in names)]
 
 
 def read_blocks(page: str) -> list[tuple[str, str, int]]:
     """Blocks of text in page order outside all furniture: container path, text, and how many characters are links."""
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, container path, furniture
+    named: list[tuple] = []  # for each block the names of furniture around it
+    headed: set[tuple[str, bool]] = set()  # those around a heading of the page
+    stack: list[tuple[str, str, bool, tuple]] = []  # tag, container path, furniture, names of furniture so far
     text: list[str] = []
     path, hidden, links, in_link, at = "", 0, 0, 0, 0
 
@@ -78,6 +106,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if joined:
             blocks.append((path, joined, min(links, len(joined))))
+            named.append(stack[-1][3] if stack else ())
         text.clear()
         links = 0
 
@@ -100,7 +129,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), -1)
             if depth >= 0 and not (tag in _INLINE and any(s[0] not in _INLINE for s in stack[depth:])):
-                for gone, _, was_hidden in stack[depth:]:
+                for gone, _, was_hidden, _ in stack[depth:]:
                     hidden -= was_hidden
                     in_link -= gone == "a"
                 del stack[depth:]
@@ -115,19 +144,24 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack:  # elements that a next one ends
             same = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in _INLINE), -1)
             if same >= 0 and stack[same][0] == tag:
-                for gone, _, was_hidden in stack[same:]:
+                for gone, _, was_hidden, _ in stack[same:]:
                     hidden -= was_hidden
                     in_link -= gone == "a"
                 del stack[same:]
                 path = stack[-1][1] if stack else ""
-        furniture, name = _furniture(tag, found[3])
+        furniture, name, doubt = _furniture(tag, found[3])
+        names = stack[-1][3] if stack else ()
+        if doubt and doubt not in names:
+            names = (*names, doubt)
+        if tag in ("h1", "main") and not hidden:
+            headed.update(names)
         hidden += furniture
         in_link += tag == "a"
         if tag in _BLOCK_CONTAINERS:
             path = f"{path}/{name}"
-        stack.append((tag, path, furniture))
+        stack.append((tag, path, furniture, names))
     close()
-    return blocks
+    return _without_furniture(blocks, named, headed)
 
 
 def score_containers(blocks: list[tuple[str, str, int]]) -> dict[str, float]:

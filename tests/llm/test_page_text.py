@@ -43,3 +43,10 @@ def test_page_with_its_hosts_container_around_a_small_part_is_whole(spark):
     rows = [(i, "http://a.example/", f"<body>{usual if i else other}<div><a href='/'>More pages</a></div></body>") for i in range(5)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert found[1] == LONG.strip() and found[0].startswith(f"Intro.\n{LONG.strip()}")
+
+
+def test_layouts_named_for_their_surroundings_are_no_furniture():
+    for name in ("content-sidebar-wrap", "content has-sidebar", "post category-social", "entry share-enabled", "sidebar"):
+        html = f"""<body><div class="{name}"><h1>Title</h1><p>{LONG}</p><div class="share-buttons">Share</div></div>
+        <div class="comments-area"><p>{LONG * 5}</p></div><div class="site-footer">Imprint</div></body>"""
+        assert text_under(read_blocks(html), []) == f"Title\n{LONG.strip()}"
