@@ -195,7 +195,7 @@ def _join_blocks(least: float):
             kind = batch.column(0).to_numpy() * 2 + batch.column(1).to_numpy(zero_copy_only=False)
             cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1), len(kind)]
             for start, stop in zip(cuts, cuts[1:]):
-                if start == stop:
+                if start == stop or kind[start] % 2 and number != kind[start] // 2:  # visitors of an empty block
                     continue
                 if number != kind[start] // 2:
                     if block is not None:
@@ -235,7 +235,10 @@ def link_embeddings(df: DataFrame, key: str = "vec_id", vector: str = "embedding
         own = classes.filter(F.size("vector") == size["size"])
         count = min(PIVOTS, -(-size["count"] // BLOCK_ROWS))
         chosen = own.orderBy(F.xxhash64("node"), "node").limit(count).select("vector").collect()
-        cells[size["size"]] = Cells(unit_rows(np.array([r[0] for r in chosen], dtype=float)), float(np.sqrt(2 - 2 * least)))
+        pivots = unit_rows(np.array([r[0] for r in chosen], dtype=float))
+        # of pivots with one direction, as v and 2v, the first stays: rounding would decide between their cells
+        pivots = pivots[~np.triu(pivots @ pivots.T > 1 - 1e-12, 1).any(axis=0)]
+        cells[size["size"]] = Cells(pivots, float(np.sqrt(2 - 2 * least)))
     if cells:
         _measure(classes, cells)
     kind = classes.schema["vector"].dataType.simpleString()

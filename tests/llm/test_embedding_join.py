@@ -38,3 +38,12 @@ def test_no_rows_and_rows_without_id(spark):
     out = link_embeddings(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, out)) == sorted(map(str, link_embeddings(spark.createDataFrame(rows, schema)).collect()))
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in out} == {(None, 1, 3, False), (3, 1, 3, True), (None, 0, None, False), (4, 0, 4, True)}
+
+
+def test_a_large_group_of_scaled_copies(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 16)
+    random = np.random.default_rng(5)
+    vector = random.normal(size=8)
+    rows = [(i, (vector * (i + 1)).tolist()) for i in range(200)] + [(200 + i, v.tolist()) for i, v in enumerate(random.normal(size=(60, 8)))]
+    out = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(tuple(r) for r in out.collect()) == brute_force(rows)
