@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, embedding_join, language_id, packing, page_text, passages, quality, simhash, top_k, toxicity
+from shoplens.llm import bpe, centroids, embedding_join, filter_audit, language_id, licenses, packing, page_text, passages
+from shoplens.llm import quality, simhash, top_k, toxicity
 from shoplens.llm.texts import id_remainder, read_table
 
 
@@ -85,3 +86,45 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = passages.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds over eight centroids, with its squared distance and the clusters' figures."""
+    found, clusters = centroids.cluster_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    place = F.col("cluster").cast("int") + 1
+    return found.select(
+        "vec_id",
+        F.col("cluster").cast("int").alias("cluster"),
+        "distance",
+        F.element_at(F.lit(clusters.inertia.tolist() or [0]).cast("array<bigint>"), place).alias("cluster_inertia"),
+        F.lit(int(clusters.inertia.sum())).cast("long").alias("inertia"),
+        F.element_at(F.lit(clusters.digests() or [""]), place).alias("centroid_sha256"),
+    )
+
+
+def audit_document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in all 120 orders."""
+    rows, failing = filter_audit.document_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"), "lang")
+    return filter_audit.audit_filters(rows, failing, ["good_lost", "toxic_lost"])
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names: the places of the fixed phrases, and labels with those of all notices."""
+    found = licenses.find_licenses(read_table(spark, root, "documents"), "doc_id", "text")
+    named = F.filter("places", lambda p: p["found"])
+    phrases = F.filter("places", lambda p: p["found"] & (p["template"] < len(licenses.PHRASES)))
+
+    def labels(places: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    starts = F.transform(phrases, lambda p: p["start"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(named).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"),
+    )
