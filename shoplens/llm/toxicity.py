@@ -37,6 +37,8 @@ from shoplens.llm.texts import code_points, labelled_sample, map_batches, runs,
 SAMPLE_ROWS = 12_000
 #: Landmark words, and training words of each kind, at most.
 LANDMARKS, TRAINING_WORDS = 384, 20_000
+#: Training words handled at a time.
+FIT_WORDS = 2_000
 #: Weight of each position that a subsequence spans; its widest span for four and for three letters.
 DECAY, SPAN = 0.7, {4: 6, 3: 5}
 #: Misclassification cost of the support vector machine.
@@ -241,50 +243,61 @@ def _strongest(sample: DataFrame, scorer: Callable[[Words], np.ndarray], count:
     return tuple(table.column(name).to_pylist() for name in ("y", "words", "scores", "tops"))
 
 
+def _kernel(words: Words, column: dict[int, np.ndarray], marks: np.ndarray) -> np.ndarray:
+    """String kernel of each word with each landmark."""
+    kernel, norms = np.zeros((len(words.starts), marks.shape[1]), dtype=np.float32), _norms(words.lengths)
+    owner = np.repeat(np.arange(len(words.starts)), words.lengths)
+    for n, weight, at, packed in _subsequences(words):
+        known = np.flatnonzero(column[n][packed] >= 0)
+        if len(known):
+            rows, first = np.unique(owner[at[known]], return_index=True)
+            sums = np.add.reduceat(marks[column[n][packed[known]]], first, axis=0)
+            kernel[rows] += sums * (weight / norms[rows]).astype(np.float32)[:, None]
+    return kernel
+
+
 def fit_words(bad: list[bytes], harmless: list[bytes]) -> WordScorer:
-    """Support vector machine on Nyström features of the two lists of words."""
-    words = from_words(bad + harmless)
+    """Support vector machine on Nyström features of the two lists of words.
+
+    Words are handled ``FIT_WORDS`` at a time, so that besides the features only small arrays are held.
+    """
+    words = bad + harmless
     y = np.concatenate((np.ones(len(bad)), -np.ones(len(harmless))))
     half = LANDMARKS // 2
-    chosen = np.unique([*range(min(half, len(bad))), *(len(bad) + np.arange(min(half, len(harmless))))]).astype(int)
-    column = {n: np.full(_SYMBOLS**n, -1, dtype=np.int32) for n in SPAN}
-    owner = np.repeat(np.arange(len(y)), words.lengths)
-    entries = [(n, w, owner[at], packed) for n, w, at, packed in _subsequences(words)]
-    is_chosen, used = np.isin(np.arange(len(y)), chosen), 0
+    landmarks = from_words(bad[:half] + harmless[:half])
+    owner, norms = np.repeat(np.arange(len(landmarks.starts)), landmarks.lengths), _norms(landmarks.lengths)
+    entries = [(n, w, owner[at], packed) for n, w, at, packed in _subsequences(landmarks)]
+    column, used = {n: np.full(_SYMBOLS**n, -1, dtype=np.int32) for n in SPAN}, 0
     for n in SPAN:
-        kinds = np.unique(np.concatenate([p[is_chosen[o]] for m, _, o, p in entries if m == n]))
+        kinds = np.unique(np.concatenate([p for m, _, _, p in entries if m == n]))
         column[n][kinds] = np.arange(used, used + len(kinds))
         used += len(kinds)
-    norms = _norms(words.lengths)
-    place = np.full(len(y), -1)
-    place[chosen] = np.arange(len(chosen))
-    marks = np.zeros((used, len(chosen)), dtype=np.float32)
-    for n, weight, o, packed in entries:
-        mine = is_chosen[o]
-        np.add.at(marks, (column[n][packed[mine]], place[o[mine]]), weight / norms[o[mine]])
-    kernel = np.zeros((len(y), len(chosen)), dtype=np.float32)
+    marks = np.zeros((used, len(landmarks.starts)), dtype=np.float32)
     for n, weight, o, packed in entries:
-        known = np.flatnonzero(column[n][packed] >= 0)
-        for i in range(0, len(known), 100_000):
-            k = known[i : i + 100_000]
-            rows, first = np.unique(o[k], return_index=True)
-            kernel[rows] += np.add.reduceat(marks[column[n][packed[k]]], first, axis=0) * (weight / norms[rows])[:, None]
-    values, vectors = np.linalg.eigh(kernel[chosen].astype(float))
+        np.add.at(marks, (column[n][packed], o), weight / norms[o])
+    values, vectors = np.linalg.eigh(_kernel(landmarks, column, marks).astype(float))
     strong = values > 1e-4 * values[-1]
     project = vectors[:, strong] / np.sqrt(values[strong])
-    features = np.column_stack((kernel @ project, np.ones(len(y))))
+    slices = [slice(i, i + FIT_WORDS) for i in range(0, len(words), FIT_WORDS)]
+    features = np.ones((len(words), project.shape[1] + 1), dtype=np.float32)
+    for part in slices:
+        features[part, :-1] = _kernel(from_words(words[part]), column, marks) @ project
     costs = COST * np.where(y > 0, 0.5 * len(y) / max(1, len(bad)), 0.5 * len(y) / max(1, len(harmless)))
     ridge = np.append(np.ones(features.shape[1] - 1), 1e-3)
     w = np.zeros(features.shape[1])
     for _ in range(30):  # Newton steps for the squared hinge loss
-        inside = y * (features @ w) < 1
-        x, c = features[inside], costs[inside]
-        new = np.linalg.solve((x * c[:, None]).T @ x + np.diag(ridge), x.T @ (c * y[inside]))
+        left, right = np.diag(ridge), np.zeros(len(w))
+        for part in slices:
+            x = features[part].astype(float)
+            c = costs[part] * (y[part] * (x @ w) < 1)
+            left += (x * c[:, None]).T @ x
+            right += x.T @ (c * y[part])
+        new = np.linalg.solve(left, right)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
-    folded = marks @ (project @ w[:-1])
-    tables = {n: np.where(column[n] >= 0, folded[column[n]], 0).astype(np.float32) for n in SPAN}
+    folded = (marks @ (project @ w[:-1])).astype(np.float32)
+    tables = {n: np.where(column[n] >= 0, folded[column[n]], np.float32(0)) for n in SPAN}
     return WordScorer(tables, float(w[-1]))
 
 

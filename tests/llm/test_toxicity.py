@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from shoplens.llm.toxicity import score_toxicity, split_words, train_toxicity_model
+import numpy as np
+
+from shoplens.llm.toxicity import DECAY, SPAN, _norms, fit_words, from_words, score_toxicity, split_words, train_toxicity_model
 
 # Insults and sentences are made up for the test.
 WORDS = "river stone bread window green early story music letter garden market winter paper silver bridge".split()
@@ -40,3 +43,46 @@ def test_odd_rows_and_missing_labels(spark):
     assert all(0 <= r.toxicity <= 1 for r in score_toxicity(df, model).collect())
     assert score_toxicity(df.limit(0), model).count() == 0
     assert len(split_words(["", ""]).starts) == 0
+
+
+def kernel(a: bytes, b: bytes) -> float:
+    """Common subsequences of two words, found one by one."""
+
+    def weights(word: bytes) -> dict:
+        out: dict = {}
+
+        def extend(at: int, letters: bytes, first: int) -> None:
+            if len(letters) in SPAN and at - first < SPAN[len(letters)]:
+                out[letters] = out.get(letters, 0) + DECAY ** (at - first + 1)
+            for i in range(at + 1, min(len(word), first + max(SPAN.values()))) if len(letters) < max(SPAN) else ():
+                extend(i, letters + word[i : i + 1], first)
+
+        for i in range(len(word)):
+            extend(i, word[i : i + 1], i)
+        return out
+
+    x, y = weights(a), weights(b)
+    return sum(w * y.get(s, 0) for s, w in x.items()) / np.prod(_norms(np.array([len(a), len(b)])))
+
+
+def test_decisions_are_sums_of_kernels(spark):
+    words = split_words(["blorkhead wurzelfink grumpsnout blorking river stone bread window greenhouse storyteller"])
+    every = [words.of(i) for i in range(len(words.starts))]
+    scorer = fit_words(every[:4], every[4:])
+    decided = scorer(from_words(every)) - scorer.bias
+    gram = np.array([[kernel(a, b) for b in every] for a in every])
+    weights = np.linalg.lstsq(gram, decided, rcond=None)[0]
+    fresh = [b"".join(w) for w in zip(every, every[1:])]
+    wanted = [sum(w * kernel(f, e) for w, e in zip(weights, every, strict=True)) for f in fresh]
+    assert np.allclose(scorer(from_words(fresh)) - scorer.bias, wanted, atol=1e-3)
+    assert all(scorer(from_words(every))[:4] > 0) and all(scorer(from_words(every))[4:] < 0)
+
+
+def test_memory_of_a_full_fit_is_bounded():
+    pick = random.Random(5)
+    words = sorted({bytes([27, *pick.choices(range(1, 27), k=pick.randrange(3, 12))]) for _ in range(40_000)})
+    tracemalloc.start()
+    fit_words(words[::2], words[1::2])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
