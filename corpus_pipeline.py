@@ -2,17 +2,23 @@
 
 Each stage takes the documents that its predecessor kept. All but the last return documents with
 their own columns; the last returns the pieces of the training sequences.
+
+Defined results: null and empty texts pass the first stage and go in the second, having no letter. An
+empty table gives an empty result. Rows of one id count as one document. Texts may have any length; each is
+handled by one task.
 """
 
 from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from shoplens.llm import language_id, packing, passages, simhash, toxicity
-from shoplens.llm.texts import read_table, stored
+from shoplens.llm.texts import read_table, stored, with_text_columns
 
 #: A document from this toxicity on is rejected.
 TOXIC = 0.7
@@ -56,10 +62,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     numbered, text = _numbered(docs)
     key = f"c{docs.columns.index('doc_id')}"
     found = passages.remove_repeats(numbered, key, text)
-    # a cut may split a character, of which the rest is dropped
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = F.when(F.col("n_spans") > 0, left).otherwise(F.col(text))
-    out = _restored(found.withColumn(text, cut), docs)
+
+    def make():  # of a character that a cut has split, the rest is dropped
+        return lambda left: {"left": pa.array([data.decode("utf-8", "ignore") for data in left], pa.string())}
+
+    found = with_text_columns(found, "kept", make, [StructField("left", StringType())])
+    out = _restored(found.withColumn(text, F.when(F.col("n_spans") > 0, F.col("left")).otherwise(F.col(text))), docs)
     if "n_chars" not in docs.columns:
         return out
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

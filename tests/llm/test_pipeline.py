@@ -28,3 +28,21 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert ids[2] == clean | {None} and ids[3] == ids[2]
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == ids[3]
+
+
+def test_no_rows_and_a_very_long_text(spark, tmp_path):
+    """The long text is made up for the test; its second half repeats a passage and holds a replacement character."""
+    schema = "doc_id long, text string, lang string"
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    pick = random.Random(2)
+    passage = "\ufffd" + " ".join(pick.choices(WORDS, k=40)) + "é"
+    long = " ".join(pick.choices(WORDS, k=200_000))
+    rows = [(1, f"{long} {passage}", "en"), (2, f"{passage} \ufffd and {' '.join(pick.choices(WORDS, k=90))}", "en")]
+    for name, docs in (("none", []), ("long", rows)):
+        spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/long").collect()} == {1, 2}
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, schema), "")
+    texts = {r.doc_id: r.text for r in cut.collect()}
+    assert texts[1] == rows[0][1] and texts[2].startswith(" \ufffd and ") and "é" not in texts[2]
