@@ -85,6 +85,7 @@ def document_filters(documents: DataFrame, labels: DataFrame, part: str) -> tupl
     )
     rows = judged.select("id", "row", "part").join(marks, "id", "left").drop("id").fillna(False)
     first = judged.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    first = stored(first, "first-copies")  # so that Spark can split the join at a text with very many copies
     copies = judged.select("digest", "id", "row", "part").join(first.drop("last"), "digest").filter("id > first")
     failing = {name: judged.filter(name).select("row", "part") for name in "ABCD"}
     failing["E"] = copies.select("row", "part")
