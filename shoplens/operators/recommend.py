@@ -39,15 +39,8 @@ def unrated_grid(model: RatingModel, user_cols: list[str], item_extra: DataFrame
     return g.join(model.cells.select("user", "item"), ["user", "item"], "left_anti")
 
 
-def cosine_scores(model: RatingModel) -> DataFrame:
-    """score(u, i) for every unrated (u, i): cosine-weighted ratings of i's raters over raters_i.
-
-    The pair term T_ui = sum over raters v of i of c_uv r_vi / n_v is computed through
-    items instead of user pairs: T_ui = sum over j rated by u of d_uj W_ji with
-    W_ji = sum over users v who rated both j and i of d_vj r_vi / n_v. W costs the
-    square of each customer's item count, not the square of a popular product's buyer
-    count, so a product bought by a third of all customers adds no quadratic term.
-    """
+def item_terms(model: RatingModel) -> tuple[DataFrame, DataFrame]:
+    """Per item its sums P and Q over raters, and per pair of items with a common rater W (``j``, ``i``, ``w``)."""
     users = model.users.select("user", "a", F.sqrt("norm2").alias("n"))
     rated = join_small(model.dev.select("user", "item", "rating", "d"), users, "user", model.n_users)
     per_item = rated.groupBy("item").agg(
@@ -59,6 +52,19 @@ def cosine_scores(model: RatingModel) -> DataFrame:
     w = both.where(F.col("j") != F.col("i")).groupBy("j", "i").agg(
         F.sum(F.col("dj") * F.col("ri") / F.col("nv")).alias("w")
     )
+    return per_item, w
+
+
+def cosine_scores(model: RatingModel) -> DataFrame:
+    """score(u, i) for every unrated (u, i): cosine-weighted ratings of i's raters over raters_i.
+
+    The pair term T_ui = sum over raters v of i of c_uv r_vi / n_v is computed through
+    items instead of user pairs: T_ui = sum over j rated by u of d_uj W_ji with
+    W_ji = sum over users v who rated both j and i of d_vj r_vi / n_v. W costs the
+    square of each customer's item count, not the square of a popular product's buyer
+    count, so a product bought by a third of all customers adds no quadratic term.
+    """
+    per_item, w = item_terms(model)
     t = (
         model.dev.select("user", F.col("item").alias("j"), "d")
         .join(w, "j")

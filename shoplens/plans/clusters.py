@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import clusters as cl
 from shoplens.operators import recommend as rc
+from shoplens.operators.joins import split_join
+from shoplens.operators.ratings import rating_cells
 from shoplens.plans.context import OrderData, order_data
 from shoplens.plans.recommendations import bought_items, recommend_from_scores
 from shoplens.session import checkpoint_root
@@ -100,6 +102,18 @@ def clustered_rating_cells(spark: SparkSession, root: str, **limits: int | None)
     )
 
 
+def shared_product_ratings(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
+    """For each customer of the rating matrix, how everyone rated the products that the customer bought.
+
+    Members' other products are left out. Both sides come from all interactions, whatever the limits.
+    """
+    data = order_data(spark, root, **limits)
+    rows = data.interactions.select(F.col("customer_unique_id").alias("target"), "product_id")
+    bought = rows.join(data.cells.select(F.col("user").alias("target")).distinct(), "target", "left_semi").distinct()
+    rated = rating_cells(data.interactions).select(F.col("user").alias("member"), F.col("item").alias("product_id"), "rating")
+    return split_join(bought, rated, "product_id").select("target", "member", "product_id", "rating")
+
+
 def cluster_cosine_similarity(spark: SparkSession, root: str, **limits: int | None) -> DataFrame:
     """Cosine of each customer with every member of its cluster, from the cluster's own cells."""
     c = cluster_data(order_data(spark, root, **limits))

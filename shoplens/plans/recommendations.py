@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import round_half_even
 from shoplens.operators import recommend as rc
 from shoplens.operators import similarity as sim
+from shoplens.operators.envelope import best_unrated
 from shoplens.plans.context import OrderData, as_customer_item, order_data
 
 def _pairs(df: DataFrame, *cols: str) -> DataFrame:
@@ -81,7 +82,11 @@ def rounded_inferred_ratings(spark: SparkSession, root: str, **limits: int | Non
 
 def recommend_from_scores(data: OrderData, scores: DataFrame, k: int = 2) -> DataFrame:
     """Top-k scored products per customer, then English category and mean price."""
-    top = rc.top_k(scores, k)
+    return described(data, rc.top_k(scores, k))
+
+
+def described(data: OrderData, top: DataFrame) -> DataFrame:
+    """English category and mean price of recommended products; rows without a category are dropped."""
     out = rc.decorate(top, data.products_en, data.item_prices)
     return out.select(
         F.col("user").alias("customer_unique_id"),
@@ -98,6 +103,17 @@ def recommend_top_k_cosine(spark: SparkSession, root: str, k: int = 2, **limits:
     return recommend_from_scores(data, rc.cosine_scores(data.model), k)
 
 
+def recommend_all_customers(
+    spark: SparkSession, root: str, k: int = 2, item_number: int | None = None, user_number: int | None = None
+) -> DataFrame:
+    """Top-k unrated products for every customer of the shop, with category and price.
+
+    With limits, the same as ``recommend_top_k_cosine``; without, no table of all customers and products is made.
+    """
+    data = order_data(spark, root, item_number=item_number, user_number=user_number)
+    return described(data, best_unrated(data.model, k))
+
+
 def recommend_top_k_itr(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
     """Top-k unrated products per customer by upper-triangular ITR-weighted score."""
     data = order_data(spark, root, **limits)

@@ -7,6 +7,7 @@ mean, so no per-target dense matrix is needed, and the route differs from the
 deviation-based closed form of the Spark job.
 """
 
+from shoplens.plans.sql_core import with_base
 from shoplens.plans.sql_recommendations import with_scores
 
 CLUSTER_CTES = """,
@@ -144,3 +145,14 @@ UNION ALL
 SELECT customer_unique_id, 'cluster', product_id, product_category_name,
   CAST(round_even(round(score, 9), 0) AS INTEGER), CAST(round_even(round(price, 9), 0) AS INTEGER) FROM crec"""
 )
+
+SHARED_PRODUCT_RATINGS_SQL = with_base(
+    """,
+rated AS (
+  SELECT customer_unique_id AS member, product_id, avg(review_score) AS rating
+  FROM interactions WHERE review_score IS NOT NULL GROUP BY 1, 2),
+bought AS (
+  SELECT DISTINCT customer_unique_id AS target, product_id FROM interactions
+  WHERE customer_unique_id IN (SELECT u FROM users))
+SELECT target, member, product_id, rating FROM bought JOIN rated USING (product_id)"""
+)

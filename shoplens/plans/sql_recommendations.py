@@ -113,6 +113,27 @@ ROUNDED_INFERRED_RATINGS_SQL = with_scores(
 FROM cos_scores"""
 )
 RECOMMEND_TOP_K_COSINE_SQL = with_scores(_top2("cos_scores"))
+
+# Without limits the matrix of all similarities is too large here. The sum over an item's raters is
+# taken first, entry by entry of their vectors, and then multiplied with the customer's vector.
+_WITHOUT_LIMITS = with_base(
+    """,
+norms AS (SELECT u, sqrt(sum(x * x)) AS n, list(x ORDER BY i) AS v FROM dense GROUP BY u),
+pulls AS (
+  SELECT i, list(y ORDER BY j) AS y FROM (
+    SELECT c.i, d.i AS j, sum(c.r * d.x / n.n) AS y
+    FROM cells c JOIN dense d ON d.u = c.u JOIN norms n ON n.u = c.u GROUP BY c.i, d.i) GROUP BY i),
+all_scores AS (
+  SELECT n.u, p.i, list_inner_product(n.v, p.y) / (n.n * im.raters) AS score
+  FROM norms n CROSS JOIN pulls p JOIN item_means im ON im.i = p.i
+  WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE c.u = n.u AND c.i = p.i)),
+tr AS (
+  SELECT product_category_name, min(product_category_name_english) AS en
+  FROM category_names GROUP BY product_category_name),
+mean_price AS (SELECT product_id, avg(price) AS price FROM lines GROUP BY product_id)
+"""
+).replace(" LIMIT 500", "").replace(" LIMIT 1000", "")
+RECOMMEND_ALL_CUSTOMERS_SQL = _WITHOUT_LIMITS + _top2("all_scores")
 RECOMMEND_TOP_K_ITR_SQL = with_scores(_top2("later_scores"))
 RECOMMEND_TOP_K_ITR_SYMMETRIC_SQL = with_scores(_top2("sym_scores"))
 

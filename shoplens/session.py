@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="shoplens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Spark copy this package to all executors, which need not have it installed."""
+    sc = spark.sparkContext
+    if any(f.endswith("/shoplens-package.zip") for f in sc.listFiles):
+        return
+    top = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="shoplens-")) / "shoplens-package.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in sorted(top.rglob("*.py")):
+            out.write(path, path.relative_to(top.parent))
+    sc.addPyFile(str(archive))
