@@ -140,17 +140,15 @@ def decorate(top: DataFrame, products_en: DataFrame, prices: DataFrame) -> DataF
     return top.join(meta, "item").join(p, "item", "left")
 
 
-def knn_scores(model: RatingModel, cosine_pairs: DataFrame, neighbours: int = 100) -> DataFrame:
-    """Scores from each user's ``neighbours`` most similar other users.
+def knn_scores(model: RatingModel, nearest: DataFrame) -> DataFrame:
+    """Scores from each user's most similar other users (``user``, ``neighbour``, ``similarity``).
 
     score(u, i) = mean over neighbours v of s(u, v) * x(v, i) with x the filled matrix;
     since x(v, i) = m_i + d_vi this is (m_i * S_u + sum over neighbours who rated i of
     s(u, v) d_vi) / |N(u)|, with S_u the sum of the neighbours' similarities.
     """
-    s = _both_directions(cosine_pairs.withColumnRenamed("similarity", "s"), "user_a", "user_b", ["s"])
-    s = s.where(F.col("s").isNotNull())
-    w = Window.partitionBy("u").orderBy(F.desc(F.bround("s", RANK_DIGITS)), F.asc("v"))
-    near = s.withColumn("nrank", F.row_number().over(w)).where(F.col("nrank") <= neighbours)
+    near = nearest.select(F.col("user").alias("u"), F.col("neighbour").alias("v"), F.col("similarity").alias("s"))
+    near = near.where(F.col("s").isNotNull())
     per_user = near.groupBy(F.col("u").alias("user")).agg(F.sum("s").alias("S"), F.count(F.lit(1)).alias("k"))
     dev = model.dev.select(F.col("user").alias("v"), "item", "d")
     g_part = near.join(dev, "v").groupBy(F.col("u").alias("user"), "item").agg(F.sum(F.col("s") * F.col("d")).alias("G"))

@@ -8,13 +8,14 @@ sees one plan per output and prunes everything else.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.catalog import category_translation, first_prices, mean_prices, translated_products
-from shoplens.operators.interactions import interactions_from_tables, top_filter
+from shoplens.operators.interactions import INTERACTION_COLUMNS, interactions_from_tables, top_filter
 from shoplens.operators.ratings import RatingModel, build_model, rating_cells
 from shoplens.session import checkpoint_root
 from shoplens.sources import Tables
@@ -30,7 +31,9 @@ class OrderData:
         root: str,
         item_number: int | None = ITEM_NUMBER,
         user_number: int | None = USER_NUMBER,
+        before: datetime | None = None,
     ):
+        self.before = before
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
@@ -43,9 +46,10 @@ class OrderData:
         back: every later job scans the narrow stored table (columns pruned, filters pushed
         to row groups) instead of repeating the three shuffle joins, and the top filter's
         two passes over it read files, not a recomputed join."""
-        from shoplens.operators.interactions import INTERACTION_COLUMNS
         from shoplens.plans.storage import read_back, run_folder, write_by_month
 
+        if self.before is not None:
+            return order_data(self.spark, self.root).interactions_before(self.before)
         path = run_folder(self.spark, "interactions")
         write_by_month(interactions_from_tables(self.tables), path)
         self.interactions_path = path
@@ -54,10 +58,6 @@ class OrderData:
     def interactions_of_year(self, year: int) -> DataFrame:
         """Interaction rows purchased in ``year`` (UTC): the year's partition folders only,
         with the exact half-open time range applied on top."""
-        from datetime import datetime, timezone
-
-        from shoplens.operators.interactions import INTERACTION_COLUMNS
-
         self.interactions
         lo = datetime(year, 1, 1, tzinfo=timezone.utc)
         hi = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
@@ -65,6 +65,14 @@ class OrderData:
         rows = self.spark.read.parquet(self.interactions_path).where(F.col("purchase_year") == F.lit(year))
         return rows.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).select(*INTERACTION_COLUMNS)
 
+    def interactions_before(self, end: datetime) -> DataFrame:
+        """Interaction rows purchased before ``end``; folders of later months are not read."""
+        self.interactions
+        end = end.astimezone(timezone.utc)
+        month = F.col("purchase_year") * 12 + F.col("purchase_month")
+        rows = self.spark.read.parquet(self.interactions_path).where(month <= end.year * 12 + end.month)
+        return rows.where(F.col("order_purchase_timestamp") < F.lit(end)).select(*INTERACTION_COLUMNS)
+
     @cached_property
     def filtered(self) -> DataFrame:
         """Top-filtered interactions, written once to the shared checkpoint folder: every
@@ -121,18 +129,22 @@ def table_fingerprint(spark: SparkSession, root: str) -> tuple:
 
 
 def order_data(
-    spark: SparkSession, root: str, item_number: int | None = ITEM_NUMBER, user_number: int | None = USER_NUMBER
+    spark: SparkSession,
+    root: str,
+    item_number: int | None = ITEM_NUMBER,
+    user_number: int | None = USER_NUMBER,
+    before: datetime | None = None,
 ) -> OrderData:
     """The ``OrderData`` of (session, folder, limits), made once and shared by every job of
     the session, so the filtered interactions and the rating model are materialised once
     per run. A change of any stored table (see ``table_fingerprint``) makes a new one.
 
     Jobs on filtered data pass on ``item_number`` and ``user_number``: how many products and
-    customers the filter keeps, None for all."""
+    customers the filter keeps, None for all. With ``before``, only purchases before that time count."""
     fp = table_fingerprint(spark, root)
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, item_number, user_number, fp)
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, item_number, user_number, before, fp)
     if key not in _SHARED:
-        _SHARED[key] = OrderData(spark, root, item_number, user_number)
+        _SHARED[key] = OrderData(spark, root, item_number, user_number, before)
     return _SHARED[key]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans.storage import run_folder
-from shoplens.sources import ORDER_TABLES, Tables
+from shoplens.sources import ORDER_TABLES, Tables, column_report, read_csv_table
 
 # child table -> (parent table, key): a child row whose key has no parent row is an orphan.
 PARENTS = {
@@ -58,3 +58,14 @@ def load_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
 def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
     """Clean typed copies of the six order tables in a fresh folder, with a per-table report."""
     return load_tables(spark, root, run_folder(spark, "clean-tables"))
+
+
+def load_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six order tables from CSV exports with an index column (``folder/<table>``), store them as typed
+    tables, and report per column what arrived."""
+    out, report = run_folder(spark, "loaded-exports"), None
+    for name in ORDER_TABLES:
+        read_csv_table(spark, os.path.join(folder, name), name, index_column=True).write.parquet(os.path.join(out, name))
+        part = column_report(spark.read.parquet(os.path.join(out, name)), name)
+        report = part if report is None else report.unionByName(part)
+    return report

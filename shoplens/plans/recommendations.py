@@ -9,7 +9,10 @@ from shoplens.functions import round_half_even
 from shoplens.operators import recommend as rc
 from shoplens.operators import similarity as sim
 from shoplens.operators.envelope import best_unrated
+from shoplens.operators.neighbours import nearest_users
 from shoplens.plans.context import OrderData, as_customer_item, order_data
+from shoplens.session import checkpoint_root
+
 
 def _pairs(df: DataFrame, *cols: str) -> DataFrame:
     return df.select("user_a", "user_b", *cols)
@@ -158,8 +161,8 @@ def bought_items_all(spark: SparkSession, root: str, **limits: int | None) -> Da
 def knn_recommendations(spark: SparkSession, root: str, neighbours: int = 100, top_n: int = 10, **limits: int | None) -> DataFrame:
     """Top-n unrated products per customer scored from the most similar customers."""
     data = order_data(spark, root, **limits)
-    pairs = sim.user_cosine(data.model)
-    scores = rc.knn_scores(data.model, pairs, neighbours)
+    checkpoint_root(spark)
+    scores = rc.knn_scores(data.model, nearest_users(data.model, neighbours).checkpoint())
     top = rc.top_k(scores, top_n)
     return top.select(
         F.col("user").alias("customer_unique_id"),

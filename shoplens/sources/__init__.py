@@ -4,6 +4,7 @@ from shoplens.sources.schemas import COPY_KEYS, ORDER_TABLES, SCHEMAS
 from shoplens.sources.tables import (
     SchemaMismatch,
     Tables,
+    column_report,
     distinct_rows,
     read_basket_sheet,
     read_csv_table,
@@ -17,6 +18,7 @@ __all__ = [
     "SCHEMAS",
     "SchemaMismatch",
     "Tables",
+    "column_report",
     "distinct_rows",
     "read_basket_sheet",
     "read_csv_table",

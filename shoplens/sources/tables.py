@@ -74,9 +74,12 @@ class Tables:
 def read_csv_table(spark: SparkSession, path: str, name: str, index_column: bool = False) -> DataFrame:
     """Read table ``name`` from a header CSV export with its declared schema (no inference).
 
-    The header must name the declared columns in their order, else ``SchemaMismatch``. Texts may hold
-    line breaks and doubled quotes; ids stay strings, so leading zeros of zip code prefixes
-    survive, and text keeps its surrounding white space. ``index_column`` skips a first column of row numbers.
+    Columns are matched by header name, in any order; a missing, unknown or repeated one raises
+    ``SchemaMismatch``. All files under ``path`` must have the same header. Texts may hold line breaks and
+    doubled quotes; ids stay strings, so leading zeros of zip code prefixes survive, and text keeps its
+    surrounding white space. An empty cell is null. ``index_column`` skips a first, unnamed column of row numbers.
+
+    Since texts may hold line breaks, Spark reads each file in one task: large exports should come as several files.
     """
     options = {
         "header": True,
@@ -87,11 +90,37 @@ def read_csv_table(spark: SparkSession, path: str, name: str, index_column: bool
         "ignoreTrailingWhiteSpace": False,
     }
     declared = SCHEMAS[name]
-    header = spark.read.options(**options).csv(path).columns[int(index_column) :]
-    if header != declared.names:
+    header = spark.read.options(**options).csv(path).columns
+    named = header[int(index_column) :]
+    if sorted(named) != sorted(declared.names) or (index_column and header[0] != "_c0"):
         raise SchemaMismatch(f"{name}: the header has {header}, declared are {declared.names}")
-    first = [StructField("_index", StringType())] if index_column else []
-    return spark.read.schema(StructType(first + declared.fields)).options(**options).csv(path).drop("_index")
+    first = [StructField("_c0", StringType())] if index_column else []
+    rows = spark.read.schema(StructType(first + [declared[n] for n in named])).options(**options).csv(path)
+    return rows.select(*declared.names)
+
+
+def column_report(df: DataFrame, name: str) -> DataFrame:
+    """What each column of a table holds: rows, filled cells, different values, and a total.
+
+    The total is the number of characters of texts, the sum of numbers, or the seconds since 1970 of timestamps.
+    Cells are counted per column and value first, so that no task holds all values of a column.
+    """
+    cells = []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        kind = field.dataType.typeName()
+        size = F.char_length(value) if kind == "string" else F.unix_micros(value) / 1e6 if kind == "timestamp" else value
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"), size.cast("double").alias("size")))
+    values = df.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    figures = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows_read"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.sum("size").alias("total"),
+    )
+    names = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)).alias("column_name"))
+    out = names.join(figures, "column_name", "left").fillna(0, ["rows_read", "filled", "distinct_values"])
+    return out.select(F.lit(name).alias("table_name"), "column_name", "rows_read", "filled", "distinct_values", "total")
 
 
 def read_basket_sheet(spark: SparkSession, path: str, width: int = 20) -> DataFrame:

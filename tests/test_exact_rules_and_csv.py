@@ -26,8 +26,11 @@ def test_csv_texts_with_line_breaks_header_check_and_index_column(spark, tmp_pat
     (tmp_path / "a.csv").write_text('product_category_name,product_category_name_english\n"a ""b""\nc",x\n')
     assert read_csv_table(spark, str(tmp_path / "a.csv"), "category_names").collect() == [('a "b"\nc', "x")]
     (tmp_path / "b.csv").write_text("product_category_name_english,product_category_name\nx,y\n")
-    with pytest.raises(SchemaMismatch):
-        read_csv_table(spark, str(tmp_path / "b.csv"), "category_names")
+    assert read_csv_table(spark, str(tmp_path / "b.csv"), "category_names").collect() == [("y", "x")]
+    for i, header in enumerate(("product_category_name", "product_category_name,other", "product_category_name,product_category_name")):
+        (tmp_path / f"wrong{i}.csv").write_text(f"{header}\nx,y\n")
+        with pytest.raises(SchemaMismatch):
+            read_csv_table(spark, str(tmp_path / f"wrong{i}.csv"), "category_names")
     (tmp_path / "c.csv").write_text(",product_category_name,product_category_name_english\n0,x,y\n")
     assert read_csv_table(spark, str(tmp_path / "c.csv"), "category_names", index_column=True).collect() == [("x", "y")]
 
