@@ -10,7 +10,8 @@ paragraphs beside the longest part stay.
 Containers that are never part of an article (menus, headers, footers, sidebars, notices,
 adverts, forms, comments, scripts) are left out wherever they stand. A class or id alone does not
 decide that for a container that holds most of the page's text, as layouts are named for what they
-surround, too ("content has-sidebar").
+surround, too ("content has-sidebar"). Nor does a form around the whole page, and the header of an
+article belongs to it.
 
 Defined results: a null or empty page has an empty text. A page that has none of its host's winning
 containers is read by its own best one. Pages without a host vote together.
@@ -29,19 +30,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.llm.texts import map_batches, runs, stored
 
-#: Paths that a host may have at most, the best first, and the share of the best one's votes that others need.
-PATHS, LEAST_SHARE = 8, 0.02
+#: Share of its host's votes that a container path needs to win.
+LEAST_SHARE = 0.02
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>?", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)>?", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 _SPACE = re.compile(r"\s+")
-_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "canvas"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "annotation", "annotation-xml", "select", "canvas"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var br wbr img".split()
+    "strong sub sup time tt u var br wbr img svg "
+    "math mi mn mo ms mtext mrow msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mspace mfenced semantics annotation".split()
 )
-_NEVER = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "head"}
+_NEVER = {"nav", "header", "footer", "aside", "button", "dialog", "menu", "fieldset", "head"}
+#: A header inside one of these belongs to it, not to the site.
+_PARTS = {"article", "main", "section"}
+#: Stands for a form, which may also be wrapped around a whole page.
+_FORM = ("<form>", False)
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
 #: Words in a class or id that name page furniture.
 _FURNITURE = set(
@@ -56,7 +62,7 @@ _BLOCK_CONTAINERS = {"article", "main", "section", "div", "body", "td", "table",
 
 
 def _furniture(tag: str, attributes: str) -> tuple[bool, str, tuple[str, bool] | None]:
-    """Whether an element is page furniture for sure, its name on a path, and, if a class or id names furniture,
+    """Whether its attributes make an element page furniture for sure, its name on a path, and, if a class or id names furniture,
     these attributes without numbers and whether they name something else in each word as well."""
     classes, named, partly = "", False, True
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
@@ -71,17 +77,20 @@ def _furniture(tag: str, attributes: str) -> tuple[bool, str, tuple[str, bool] |
                         named, partly = True, partly and not (parts <= _FURNITURE or parts & _READERS)
             if name == "class":
                 classes = "." + ".".join(sorted(set(re.sub(r"\d+", "", value).split()))) if value else ""
-    return tag in _NEVER, tag + classes, (re.sub(r"\d+", "", attributes), partly) if named else None
+    return False, tag + classes, (re.sub(r"\d+", "", attributes), partly) if named else None
 
 
 def _without_furniture(blocks: list[tuple[str, str, int]], named: list[tuple], headed: set) -> list[tuple[str, str, int]]:
     """The blocks outside containers named as furniture, unless containers of that name hold most running text.
 
-    A name that says nothing but furniture is doubted only if the page's heading is inside.
+    A form, or a name that says nothing but furniture, is doubted only if the page's heading is inside; a form
+    also if nothing is left without it.
     """
     if not any(named):
         return blocks
-    left = [(b, names) for b, names in zip(blocks, named, strict=True) if all(n[1] or n in headed for n in names)]
+    every = list(zip(blocks, named, strict=True))
+    left = [(b, names) for b, names in every if all(n[1] or n in headed for n in names)]
+    left = left or [(b, names) for b, names in every if all(n[1] or n in headed or n == _FORM for n in names)]
     held: dict[tuple[str, bool], int] = {}
     total = 0
     for (_, text, links), names in left:
@@ -150,10 +159,12 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
                 del stack[same:]
                 path = stack[-1][1] if stack else ""
         furniture, name, doubt = _furniture(tag, found[3])
+        furniture |= tag in _NEVER and not (tag == "header" and any(s[0] in _PARTS for s in stack))
         names = stack[-1][3] if stack else ()
-        if doubt and doubt not in names:
-            names = (*names, doubt)
-        if tag in ("h1", "main") and not hidden:
+        for mark in (doubt, _FORM if tag == "form" else None):
+            if mark and mark not in names:
+                names = (*names, mark)
+        if tag in ("h1", "main", "article") and not hidden:
             headed.update(names)
         hidden += furniture
         in_link += tag == "a"
@@ -236,9 +247,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
 
     cast = map_batches(pages.select(host.alias("host"), F.col(page).alias("page")), vote, "host string, path string, votes long")
     cast = cast.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    ranked = cast.withColumns({"rank": F.row_number().over(order), "most": F.max("votes").over(Window.partitionBy("host"))})
-    won = ranked.filter((F.col("rank") <= PATHS) & (F.col("votes") >= LEAST_SHARE * F.col("most")))
+    shares = cast.withColumn("all", F.sum("votes").over(Window.partitionBy("host")))
+    won = shares.filter(F.col("votes") >= LEAST_SHARE * F.col("all")).select("host", (-F.col("votes")).alias("rank"), "path")
     won = won.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).alias("won"))
     won = stored(won.select(F.col("host").alias("_host"), F.col("won.path").alias("_paths")), "host-paths")
     kept = [f for f in pages.schema.fields if f.name != "text"]

@@ -50,3 +50,26 @@ def test_layouts_named_for_their_surroundings_are_no_furniture():
         html = f"""<body><div class="{name}"><h1>Title</h1><p>{LONG}</p><div class="share-buttons">Share</div></div>
         <div class="comments-area"><p>{LONG * 5}</p></div><div class="site-footer">Imprint</div></body>"""
         assert text_under(read_blocks(html), []) == f"Title\n{LONG.strip()}"
+
+
+def test_a_form_around_the_page_and_headers_of_articles():
+    search, heading = "<form><input>Search</form>", "<h1>Title</h1>"
+    for inner in (f"<p>{LONG}</p>", f"{heading}<p>{LONG}</p>"):
+        html = f'<body><form action="/"><nav>Menu</nav><div class="text">{inner}</div><footer>Site</footer></form></body>'
+        assert text_under(read_blocks(html), []).endswith(LONG.strip())
+    html = f"<body><header><h1>Site</h1></header>{search}<article><header>{heading}<p>Lead</p></header><p>{LONG}</p></article></body>"
+    assert text_under(read_blocks(html), []) == f"Title\nLead\n{LONG.strip()}"
+    long_form = f"<form><p>{'Tell us what you think of this page. ' * 9}</p></form>"
+    assert text_under(read_blocks(f"<body><article><p>Short text.</p></article>{long_form}</body>"), []) == "Short text."
+
+
+def test_apostrophes_in_attributes_and_formulas():
+    html = f"<div><p title=it's>One</p><p title='a > b' data-x=\"'\">Two</p><p>{LONG}the sum <math><mi>a</mi><mo>+</mo><mi>b</mi></math> is right</p></div>"
+    assert text_under(read_blocks(html), []) == f"One\nTwo\n{LONG}the sum a+b is right"
+
+
+def test_a_host_may_have_many_layouts(spark):
+    box = "<div class='{}'><p>{}</p></div><div class='more'><a href='/'>{}</a></div>"
+    rows = [(i, "http://a.example/", "<body>" + box.format("abcdefghijkl"[i % 12], LONG, LONG) + "</body>") for i in range(36)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.text for r in found} == {LONG.strip()}
