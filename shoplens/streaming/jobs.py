@@ -46,7 +46,8 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(root, name)
-    if os.path.isfile(path):
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
     return reader.parquet(path)
 

@@ -108,3 +108,9 @@ def test_loader_counts_and_schema_check(spark, data_dir):
     pq.write_table(t, os.path.join(bad, "buyers.parquet"))
     with pytest.raises(SchemaMismatch):
         Tables(spark, bad)["buyers"]
+
+
+def test_streams_read_a_folder_given_as_uri(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.streaming_interactions, jobs.streaming_monthly_revenue, jobs.streaming_rating_cells):
+        assert job(spark, f"file:{src}").count() == job(spark, src).count() > 0
