@@ -9,6 +9,7 @@ from shoplens.functions import round_half_even
 from shoplens.operators import recommend as rc
 from shoplens.operators import similarity as sim
 from shoplens.operators.envelope import best_unrated
+from shoplens.operators.indexing import join_small
 from shoplens.operators.neighbours import nearest_users
 from shoplens.plans.context import OrderData, as_customer_item, order_data
 from shoplens.session import checkpoint_root
@@ -85,13 +86,11 @@ def rounded_inferred_ratings(spark: SparkSession, root: str, **limits: int | Non
 
 def recommend_from_scores(data: OrderData, scores: DataFrame, k: int = 2) -> DataFrame:
     """Top-k scored products per customer, then English category and mean price."""
-    return described(data, rc.top_k(scores, k))
+    return as_shown(rc.decorate(rc.top_k(scores, k), data.products_en, data.item_prices))
 
 
-def described(data: OrderData, top: DataFrame) -> DataFrame:
-    """English category and mean price of recommended products; rows without a category are dropped."""
-    out = rc.decorate(top, data.products_en, data.item_prices)
-    return out.select(
+def as_shown(decorated: DataFrame) -> DataFrame:
+    return decorated.select(
         F.col("user").alias("customer_unique_id"),
         F.col("item").alias("product_id"),
         F.col("category_english").alias("product_category_name"),
@@ -114,7 +113,10 @@ def recommend_all_customers(
     With limits, the same as ``recommend_top_k_cosine``; without, no table of all customers and products is made.
     """
     data = order_data(spark, root, item_number=item_number, user_number=user_number)
-    return described(data, best_unrated(data.model, k))
+    top = best_unrated(data.model, k)
+    # many customers get the same few products, so these are described before the join
+    items = rc.decorate(data.model.items.select("item"), data.products_en, data.item_prices).checkpoint()
+    return as_shown(join_small(top, items, "item", data.model.n_items))
 
 
 def recommend_top_k_itr(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
