@@ -116,3 +116,16 @@ SELECT 'grocery' AS source, count(*) AS baskets, count(*) FILTER (WHERE len(good
 UNION ALL
 SELECT 'customer', CAST(coalesce(sum(weight), 0) AS BIGINT), CAST(coalesce(sum(weight) FILTER (WHERE weight > 1), 0) AS BIGINT) FROM cb"""
 )[len("WITH "):]
+
+# every closed set is an intersection of baskets
+CUSTOMER_CLOSED_ITEMSETS_SQL = f"""
+WITH RECURSIVE baskets AS (SELECT products, sum(weight) AS weight FROM ({CUSTOMER_BASKETS_SQL}) GROUP BY products),
+common AS (
+  SELECT products FROM baskets
+  UNION SELECT list_sort(list_intersect(c.products, b.products)) FROM common c, baskets b),
+weighed AS (
+  SELECT c.products, CAST(sum(b.weight) AS BIGINT) AS weight
+  FROM common c JOIN baskets b ON list_has_all(b.products, c.products) WHERE len(c.products) > 0 GROUP BY c.products)
+SELECT products, CAST(len(products) AS INTEGER) AS size, weight, weight / (SELECT sum(weight) FROM baskets) AS support
+FROM weighed WHERE weight * 10000 >= 45 * (SELECT sum(weight) FROM baskets)
+"""
