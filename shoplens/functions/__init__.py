@@ -1,6 +1,7 @@
 """Scalar column functions shared by the operators."""
 
 from shoplens.functions.columns import (
+    exact_sum,
     fold_text,
     percent_text,
     round_half_even,
@@ -10,6 +11,7 @@ from shoplens.functions.columns import (
 )
 
 __all__ = [
+    "exact_sum",
     "fold_text",
     "percent_text",
     "round_half_even",

@@ -42,6 +42,11 @@ def round_half_even(c: Column | str, scale: int = 0) -> Column:
     return F.bround(_col(c), scale)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of money amounts in decimal arithmetic: the same in any order of the rows."""
+    return F.sum(_col(c).cast("decimal(28,8)")).cast("double")
+
+
 def percent_text(c: Column | str) -> Column:
     """Whole-number percentage text such as ``'7%'``, halves rounded to even."""
     return F.concat(round_half_even(c).cast("bigint").cast("string"), F.lit("%"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import checkpoint_root
@@ -14,31 +14,55 @@ from shoplens.session import checkpoint_root
 BROADCAST_BYTES, COLUMN_BYTES = 64 << 20, 64
 
 
-def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
-    """Add ``name`` = 0-based position of each row in the total order ``order_cols``.
+def with_running_total(df: DataFrame, order_cols: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """Add ``name`` = sum of the whole-number ``amount`` of each row and of all rows before it in the total order ``order_cols``.
 
-    No single task sees all rows: rows are range-partitioned on the order, numbered
-    inside their partition, and shifted by the row counts of the partitions before
-    (one small row per partition). Rows equal in every order column get consecutive
-    positions in an unspecified order.
+    No single task sees all rows: rows are range-partitioned on the order, summed up
+    inside their partition, and shifted by the totals of the partitions before
+    (one small row per partition). Rows equal in every order column follow each other in an unspecified order.
     """
     cols = list(order_cols)
     checkpoint_root(df.sparkSession)
     # written once: the range bounds are sampled anew whenever the partitioning is planned again
-    ranged = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - F.lit(1)
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.withColumn("_amount", amount).repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    so_far = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_amount").over(so_far))
+    sizes = ranged.groupBy("_part").agg(F.sum("_amount").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset", "_amount")
     )
 
 
+def with_row_position(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = 0-based position of each row in the total order ``order_cols``, found without a task that sees all rows."""
+    return with_running_total(df, order_cols, F.lit(1), name).withColumn(name, F.col(name) - 1)
+
+
+def values_at(df: DataFrame, keys: Sequence[str], value: str, places: Callable[[Column], Column]) -> DataFrame:
+    """The exact values at some places (from 1) of each group's ascending order: ``keys``, ``place``, ``value``.
+
+    ``places`` makes the array of places from the number of rows of a group. Equal values are counted first, and
+    a large group is ordered by many tasks. Keys and values must not be null.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    running = with_running_total(counts, [*keys, value], F.col("_n"), "_end")
+    groups = running.groupBy(*keys).agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
+    ranked = running.join(groups, list(keys))
+    last = F.col("_end") - F.col("_start")
+    here = F.filter(places(F.col("_size")), lambda p: (p > last - F.col("_n")) & (p <= last))
+    return ranked.select(*keys, F.explode(here).alias("place"), value)
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of each group, the mean of the middle two for an even number of rows."""
+    middle = values_at(df, keys, value, lambda n: F.array(F.floor((n + 1) / 2), F.floor((n + 2) / 2)))
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def dense_index(keys: DataFrame, key: str, name: str) -> DataFrame:
     """Distinct values of ``key`` with their 0-based rank in ascending (byte) order."""
     return with_row_position(keys.select(key).distinct(), [key], name)

@@ -105,6 +105,15 @@ def recommend_top_k_cosine(spark: SparkSession, root: str, k: int = 2, **limits:
     return recommend_from_scores(data, rc.cosine_scores(data.model), k)
 
 
+def best_for_all(data: OrderData, k: int) -> DataFrame:
+    """Top-k unrated products of every customer with ``rank``, category and price."""
+    top = best_unrated(data.model, k)
+    # many customers get the same few products, so these are described before the join
+    items = rc.decorate(data.model.items.select("item"), data.products_en, data.item_prices).checkpoint()
+    shown = join_small(top, items, "item", data.model.n_items)
+    return as_customer_item(shown).withColumnRenamed("category_english", "product_category_name")
+
+
 def recommend_all_customers(
     spark: SparkSession, root: str, k: int = 2, item_number: int | None = None, user_number: int | None = None
 ) -> DataFrame:
@@ -112,11 +121,8 @@ def recommend_all_customers(
 
     With limits, the same as ``recommend_top_k_cosine``; without, no table of all customers and products is made.
     """
-    data = order_data(spark, root, item_number=item_number, user_number=user_number)
-    top = best_unrated(data.model, k)
-    # many customers get the same few products, so these are described before the join
-    items = rc.decorate(data.model.items.select("item"), data.products_en, data.item_prices).checkpoint()
-    return as_shown(join_small(top, items, "item", data.model.n_items))
+    best = best_for_all(order_data(spark, root, item_number=item_number, user_number=user_number), k)
+    return best.select("customer_unique_id", "product_id", "product_category_name", "score", "price")
 
 
 def recommend_top_k_itr(spark: SparkSession, root: str, k: int = 2, **limits: int | None) -> DataFrame:
