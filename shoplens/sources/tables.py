@@ -124,13 +124,19 @@ def column_report(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_basket_sheet(spark: SparkSession, path: str, width: int = 20) -> DataFrame:
-    """Read headerless receipt rows (one basket per line, blanks allowed) into the ``market_baskets``
-    shape: basket_no (line position) and goods (all cells, nulls kept, ``width`` cells at least).
+    """Read headerless receipt rows (one basket per record, blanks allowed) into the ``market_baskets``
+    shape: basket_no (record position) and goods (all cells, nulls kept, ``width`` cells at least).
 
+    Records may differ in length, whatever the first one has. Cells may hold commas, doubled quotes and line breaks. A first
+    pass finds the longest record: Spark gives the text of each record that does not have exactly one cell.
     ``basket_no`` is a unique increasing number in file order (split index in the high
-    bits, line within the split in the low bits), assigned without a single-task step.
+    bits, record within the split in the low bits), assigned without a single-task step. Spark reads each
+    file in one task, so large sheets should come as several files.
     """
-    longest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
+    options = {"header": False, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    records = spark.read.schema("cell string, record string").options(**options, columnNameOfCorruptRecord="record").csv(path)
+    commas = F.length("record") - F.length(F.translate("record", ",", ""))
+    longest = (records.agg(F.max(commas), F.count("cell")).first()[0] or 0) + 1
     columns = [f"c{i}" for i in range(max(width, longest))]
-    rows = spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).option("header", False).csv(path)
+    rows = spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).options(**options, maxColumns=len(columns) + 1).csv(path)
     return rows.select(F.monotonically_increasing_id().alias("basket_no"), F.array(*columns).alias("goods"))
