@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import percent_text, utc_month, utc_year
+from shoplens.operators.indexing import values_at
 
 REPORT_YEARS = (2017, 2018)
 
@@ -45,17 +46,14 @@ def accepted_offers(offer_rows: DataFrame, pct: int = 10, seed: int = 7) -> Data
 
     The draw orders a month's offers by a seeded hash of (customer, product) and keeps
     the first quota ones, so the same seed and input give the same choice, on any
-    cluster layout and after task retries. A month's offers are bounded by its sales
-    rows of the filtered interactions (at most one per customer and product).
+    cluster layout and after task retries. Only the hash of each month's last accepted offer is
+    looked up, by many tasks; no task orders a whole month.
     """
-    by_month = Window.partitionBy("year", "month")
-    ranked = offer_rows.withColumn("_n", F.count(F.lit(1)).over(by_month)).withColumn(
-        "_r",
-        F.row_number().over(
-            by_month.orderBy(F.xxhash64(F.lit(seed), "customer_unique_id", "product_id"), "customer_unique_id", "product_id")
-        ),
-    )
-    return ranked.where(F.col("_r") <= quota(F.col("_n"), F.lit(pct))).select(
+    draw = F.struct(F.xxhash64(F.lit(seed), "customer_unique_id", "product_id"), "customer_unique_id", "product_id")
+    drawn = offer_rows.withColumn("_draw", draw)
+    last = values_at(drawn, ["year", "month"], "_draw", lambda n: F.array(quota(n, F.lit(pct))))
+    accepted = drawn.join(F.broadcast(last.withColumnRenamed("_draw", "_last")), ["year", "month"])  # a row a month
+    return accepted.where(F.col("_draw") <= F.col("_last")).select(
         "year", "month", "customer_unique_id", "product_id", "offer_price"
     )
 

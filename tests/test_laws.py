@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import sales as sl
-from shoplens.plans import clusters, core, explore, sales
+from shoplens.plans import clusters, core, explore, sales, titles
 from shoplens.plans.context import OrderData
 
 
@@ -29,6 +29,24 @@ def test_offer_draw_takes_the_quota_of_each_month(spark, folder):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, acc.collect()))
 
 
+def test_offer_draw_is_the_start_of_a_hash_order(spark):
+    """Months of made-up offers, one without an accepted offer; the draw must equal sorting each month."""
+    months = {1: 700, 2: 3, 3: 5}
+    rows = [(2017, m, f"c{i % 90}", f"p{i}", float(i)) for m, n in months.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "year int, month int, customer_unique_id string, product_id string, offer_price double")
+    drawn = df.withColumn("h", F.xxhash64(F.lit(3), "customer_unique_id", "product_id")).collect()
+    want = set()
+    for m, n in months.items():
+        order = sorted((r for r in drawn if r["month"] == m), key=lambda r: (r.h, r.customer_unique_id, r.product_id))
+        want |= {tuple(r)[:5] for r in order[: want_quota(n, 10)]}
+    assert set(map(tuple, sl.accepted_offers(df, 10, 3).collect())) == want
+
+
+def test_wide_matrix_refuses_too_many_titles(spark, folder):
+    with pytest.raises(ValueError, match="more than 10 titles"):
+        titles.title_rating_matrix_wide(spark, folder, max_titles=10)
+
+
 def want_quota(count, pct):
     if 0 < count < 5 and pct <= 10:
         return 1
