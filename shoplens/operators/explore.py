@@ -113,11 +113,12 @@ def product_value(lines: DataFrame) -> DataFrame:
 
 
 def city_sales_normalised(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Orders and persons per folded city name and state."""
+    """Orders and persons per folded city name and state. Each spelling is folded once, not once for every order."""
     rows = purchases.select("order_id", "customer_id").join(
         buyers.select("customer_id", "customer_unique_id", "customer_city", "customer_state"), "customer_id"
     )
-    rows = rows.where(F.col("customer_city").isNotNull()).withColumn("city_key", fold_text("customer_city"))
+    names = buyers.select("customer_city").dropna().distinct().withColumn("city_key", fold_text("customer_city"))
+    rows = rows.join(names, "customer_city")
     return rows.groupBy("city_key", "customer_state").agg(
         F.countDistinct("order_id").alias("orders"), F.countDistinct("customer_unique_id").alias("persons")
     )
