@@ -12,6 +12,9 @@ is exactly-once across stops and restarts:
 
 Matches may arrive in any order and arbitrarily late, so the stream-stream joins keep
 their state without a time bound; the RocksDB state store keeps that state on disk.
+
+Every batch opens and commits the state of each join and each removal of copies once per state partition, however few
+rows arrive. So a batch takes many files, up to a number of bytes, and the state has a few partitions per core.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.functions import utc_month, utc_year
 from shoplens.operators.interactions import INTERACTION_COLUMNS
@@ -27,6 +31,8 @@ from shoplens.plans.storage import run_folder
 from shoplens.sources import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Stored bytes of each table that one batch reads, and state partitions per core.
+BATCH_SIZE, STATE_PARTITIONS = 256 << 20, 2
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -37,14 +43,25 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state has at most ``STATE_PARTITIONS`` partitions per core; a stored stream keeps the number it began with."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(int(usual), STATE_PARTITIONS * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, usual)
+
+
+def read_stream(spark: SparkSession, root: str, name: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Stream the files of table ``name`` with its declared schema.
 
     A table stored as a folder of files is streamed from that folder; a table stored as
     one file beside the others is streamed from the shared folder with a file-name
     filter, since a file stream source watches folders.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     path = table_path(root, name)
     stored = spark._jvm.org.apache.hadoop.fs.Path(path)
     if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
@@ -85,7 +102,7 @@ def run_interactions(spark: SparkSession, root: str, out: str, checkpoint: str)
     the file sink's commit log guarantees no batch is written twice.
     """
     use_disk_state(spark)
-    q = (
+    writer = (
         interaction_stream(spark, root)
         .select(*INTERACTION_COLUMNS)
         .writeStream.format("parquet")
@@ -93,9 +110,8 @@ def run_interactions(spark: SparkSession, root: str, out: str, checkpoint: str)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    start_stream(spark, writer).awaitTermination()
 
 
 def streaming_interactions(spark: SparkSession, root: str) -> DataFrame:
@@ -159,14 +175,13 @@ def run_monthly_revenue(spark: SparkSession, root: str, deltas: str, checkpoint:
         )
         _write_delta(deltas)(part, batch_id)
 
-    q = (
+    writer = (
         revenue_stream(spark, root)
         .writeStream.foreachBatch(monthly)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    start_stream(spark, writer).awaitTermination()
 
 
 def monthly_totals(spark: SparkSession, deltas: str) -> DataFrame:
@@ -195,15 +210,14 @@ def run_rating_cells(spark: SparkSession, root: str, deltas: str, checkpoint: st
         )
         _write_delta(deltas)(part, batch_id)
 
-    q = (
+    writer = (
         interaction_stream(spark, root)
         .select(*INTERACTION_COLUMNS)
         .writeStream.foreachBatch(cells)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    start_stream(spark, writer).awaitTermination()
 
 
 def cell_totals(spark: SparkSession, deltas: str) -> DataFrame:

@@ -114,3 +114,20 @@ def test_streams_read_a_folder_given_as_uri(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     for job in (jobs.streaming_interactions, jobs.streaming_monthly_revenue, jobs.streaming_rating_cells):
         assert job(spark, f"file:{src}").count() == job(spark, src).count() > 0
+
+
+def test_small_files_share_a_batch_and_state_stays_small(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    for name, table, ranges in split_copy(src, str(tmp_path / "in"), 6):
+        for k, (lo, hi) in enumerate(ranges):
+            write_part(str(tmp_path / "in"), name, table, lo, hi, k)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        jobs.run_monthly_revenue(spark, str(tmp_path / "in"), str(tmp_path / "deltas"), str(tmp_path / "kept"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(list((tmp_path / "deltas").glob("batch=*"))) <= 2
+    state = [p for p in (tmp_path / "kept" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(state) <= jobs.STATE_PARTITIONS * spark.sparkContext.defaultParallelism
