@@ -22,6 +22,19 @@ def test_best_lines_hold_the_best_of_every_point():
             assert kept.issuperset(np.lexsort((items, -np.round(p * x + q, 9)))[:width].tolist())
 
 
+def test_bands_that_can_reach_the_best_are_kept():
+    """Wherever the items really lie in their bands, the best ones are kept, and most others are left out."""
+    draw = np.random.default_rng(3)
+    p, q, slack = draw.integers(-9, 9, 300), draw.integers(-9, 9, 300), draw.choice([0.0, 0.5, 4.0], 300)
+    items = np.arange(300)
+    kept = set(top_lines(items, p * 1.0 + q, p * 5.0 + q, 3, slack).tolist())
+    assert len(kept) < 100
+    for x in np.linspace(1, 5, 21):
+        for _ in range(20):
+            score = p * x + q + slack * draw.choice([-1, 0, 1], 300)
+            assert kept.issuperset(np.lexsort((items, -np.round(score, 9)))[:3].tolist())
+
+
 @pytest.mark.parametrize("width", [1, 3])
 def test_equals_the_best_of_all_scores(spark, width):
     """The cells are made up: a product that a third of all users rated, heavy users, and users who are alike."""
