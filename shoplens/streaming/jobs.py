@@ -4,35 +4,49 @@ Each job reads the tables with ``readStream`` (declared schemas), keeps its prog
 in a checkpoint under the shared checkpoint folder, and writes through a sink that
 is exactly-once across stops and restarts:
 
-* ``streaming_interactions`` appends join results through the file sink, whose
+* ``streaming_interactions`` appends interactions through the file sink, whose
   commit log skips a batch that was already written;
 * ``streaming_monthly_revenue`` and ``streaming_rating_cells`` write each micro-batch's
   partial sums under its batch id (a rerun of a batch overwrites the same folder), and
   the current totals are the sums over those deltas.
 
-Matches may arrive in any order and arbitrarily late, so the stream-stream joins keep
-their state without a time bound; the RocksDB state store keeps that state on disk.
+The parts of an interaction may arrive in any order and arbitrarily late, so every row is kept: as a stored table beside the
+progress, which each batch joins with its own rows. Millions of rows take seconds that way. The state of a stream-stream
+join, looked up and written row by row, takes minutes.
 
-Every batch opens and commits the state of each join and each removal of copies once per state partition, however few
-rows arrive. So a batch takes many files, up to a number of bytes, and the state has a few partitions per core.
+The revenue job joins within a time bound and keeps its rows in the RocksDB state store. Every batch opens and commits that
+state once per state partition, however few rows arrive. So a batch takes many files, up to a number of bytes, and the state
+has a few partitions per core.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shoplens.functions import utc_month, utc_year
+from shoplens.operators.indexing import join_small, small_enough
 from shoplens.operators.interactions import INTERACTION_COLUMNS
 from shoplens.plans.storage import run_folder
+from shoplens.session import checkpoint_root
 from shoplens.sources import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Stored bytes of each table that one batch reads, and state partitions per core.
 BATCH_SIZE, STATE_PARTITIONS = 256 << 20, 2
+#: What an interaction takes from each table: the key that copies of a row share, and further columns.
+PARTS = {
+    "purchases": (["order_id"], ["customer_id", "order_purchase_timestamp"]),
+    "buyers": (["customer_id"], ["customer_unique_id"]),
+    "purchase_lines": (["order_id", "order_item_id"], ["product_id", "price"]),
+    "reviews": (["order_id", "review_id"], ["review_score"]),
+}
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -69,49 +83,75 @@ def read_stream(spark: SparkSession, root: str, name: str, batch_size: int = BAT
     return reader.parquet(path)
 
 
-def interaction_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming interactions: the four tables deduplicated on their copy keys and joined.
+def arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all four tables as one stream, each with the name of its table."""
+    tables = [
+        read_stream(spark, root, name).select(F.lit(name).alias("source"), *keys, *values) for name, (keys, values) in PARTS.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
-    Inner stream-stream joins emit a row as soon as all four partners have arrived, in
-    whatever order; exact repeated rows are dropped by key before the joins.
+
+def completed_interactions(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The interactions whose last missing part came with batch ``batch_id``, the latest of the ``arrived`` rows.
+
+    Of copies, the row that came first counts. If the batch concerns few orders, only their rows are joined.
     """
-    purchases = read_stream(spark, root, "purchases").select("order_id", "customer_id", "order_purchase_timestamp")
-    purchases = purchases.dropDuplicates(["order_id"])
-    buyers = read_stream(spark, root, "buyers").select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
-    lines = (
-        read_stream(spark, root, "purchase_lines")
-        .select("order_id", "order_item_id", "product_id", "price")
-        .dropDuplicates(["order_id", "order_item_id"])
-    )
-    reviews = (
-        read_stream(spark, root, "reviews")
-        .select("order_id", "review_id", "review_score")
-        .dropDuplicates(["order_id", "review_id"])
-    )
-    orders = purchases.join(buyers, "customer_id").drop("customer_id")
-    li = lines.select(F.col("order_id").alias("l_order"), "order_item_id", "product_id", "price")
-    rv = reviews.select(F.col("order_id").alias("r_order"), "review_id", "review_score")
-    joined = orders.join(li, F.col("order_id") == F.col("l_order")).join(rv, F.col("order_id") == F.col("r_order"))
-    return joined
+    tables = {name: arrived.where(F.col("source") == name) for name in PARTS}
+    if batch_id > 0:
+        new = arrived.where(F.col("batch") == batch_id)
+        moved = tables["purchases"].join(new.where("source = 'buyers'").select("customer_id"), "customer_id", "left_semi")
+        orders = new.select("order_id").union(moved.select("order_id")).dropna().distinct().checkpoint()
+        n = orders.count()
+        if small_enough(orders, n):
+            for name in ("purchases", "purchase_lines", "reviews"):
+                tables[name] = join_small(tables[name], orders, "order_id", n, "left_semi")
+    parts = []
+    for name, (keys, values) in PARTS.items():
+        # dealt by the order, so that the join needs no second exchange
+        first = tables[name].repartition(keys[0]).groupBy(*keys).agg(F.min(F.struct("batch", *values)).alias("first"))
+        parts.append(first.select(*keys, "first.*").withColumnRenamed("batch", f"{name}_batch"))
+    purchases, buyers, lines, reviews = parts
+    joined = purchases.join(buyers, "customer_id").join(lines, "order_id").join(reviews, "order_id")
+    return joined.where(F.greatest(*[f"{name}_batch" for name in PARTS]) == batch_id).select(*INTERACTION_COLUMNS)
+
+
+def for_new_interactions(spark: SparkSession, root: str, checkpoint: str, use: Callable[[DataFrame, int], None]) -> None:
+    """Process every available file and stop; ``use`` gets the new interactions of each batch and the batch's number.
+
+    Calling it again with the same ``checkpoint`` resumes where the last run stopped. A batch that was cut off is
+    repeated with the same rows and number, so ``use`` must overwrite what it wrote for that number.
+    """
+    checkpoint_root(spark)
+    stream, stored = arrivals(spark, root), os.path.join(checkpoint, "rows")
+    schema = StructType([*stream.schema, StructField("batch", IntegerType())])
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("source").parquet(os.path.join(stored, f"batch={batch_id}"))
+        arrived = spark.read.schema(schema).parquet(stored)
+        use(completed_interactions(arrived, batch_id), batch_id)
+
+    writer = stream.writeStream.foreachBatch(join).option("checkpointLocation", os.path.join(checkpoint, "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def run_interactions(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
     """Process every available file into the interaction table at ``out`` and stop.
 
-    Calling it again with the same ``checkpoint`` resumes where the last run stopped;
-    the file sink's commit log guarantees no batch is written twice.
+    Calling it again with the same ``checkpoint`` resumes where the last run stopped. New interactions are stored
+    by batch first; the file sink then appends each stored file to the table once.
     """
-    use_disk_state(spark)
+    new = os.path.join(checkpoint, "new")
+    for_new_interactions(spark, root, checkpoint, lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{new}/{batch_id}"))
     writer = (
-        interaction_stream(spark, root)
-        .select(*INTERACTION_COLUMNS)
+        spark.readStream.schema(_interaction_schema())
+        .parquet(f"{new}/*")
         .writeStream.format("parquet")
         .option("path", out)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", os.path.join(checkpoint, "appended"))
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    start_stream(spark, writer).awaitTermination()
+    writer.start().awaitTermination()
 
 
 def streaming_interactions(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +239,32 @@ def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return monthly_totals(spark, deltas)
 
 
+def interaction_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming interactions: the four tables deduplicated on their copy keys and joined.
+
+    Inner stream-stream joins emit a row as soon as all four partners have arrived, in
+    whatever order; exact repeated rows are dropped by key before the joins.
+    """
+    purchases = read_stream(spark, root, "purchases").select("order_id", "customer_id", "order_purchase_timestamp")
+    purchases = purchases.dropDuplicates(["order_id"])
+    buyers = read_stream(spark, root, "buyers").select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    lines = (
+        read_stream(spark, root, "purchase_lines")
+        .select("order_id", "order_item_id", "product_id", "price")
+        .dropDuplicates(["order_id", "order_item_id"])
+    )
+    reviews = (
+        read_stream(spark, root, "reviews")
+        .select("order_id", "review_id", "review_score")
+        .dropDuplicates(["order_id", "review_id"])
+    )
+    orders = purchases.join(buyers, "customer_id").drop("customer_id")
+    li = lines.select(F.col("order_id").alias("l_order"), "order_item_id", "product_id", "price")
+    rv = reviews.select(F.col("order_id").alias("r_order"), "review_id", "review_score")
+    joined = orders.join(li, F.col("order_id") == F.col("l_order")).join(rv, F.col("order_id") == F.col("r_order"))
+    return joined
+
+
 def run_rating_cells(spark: SparkSession, root: str, deltas: str, checkpoint: str) -> None:
     use_disk_state(spark)
 

@@ -2,15 +2,17 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from compare import canon
 from shoplens.operators.interactions import interactions_from_tables
 from shoplens.plans import loading, upsert
-from shoplens.sources import SchemaMismatch, Tables
+from shoplens.sources import SCHEMAS, SchemaMismatch, Tables
 from shoplens.streaming import jobs
 
 TABLES = ["purchases", "buyers", "purchase_lines", "reviews"]
@@ -56,6 +58,32 @@ def test_streaming_interactions_resume_without_loss_or_repeats(spark, data_dir):
     assert rows(got) == rows(want)
 
 
+def test_interactions_need_no_state_store_and_come_once_whatever_part_is_last(spark, tmp_path):
+    # made-up orders: a, b and c each lack the rows of another table at first; those of d come twice
+    bought = datetime(2018, 1, 1)
+    tables = {
+        "purchases": [(o, f"c{o}", bought) for o in "abcd"],
+        "buyers": [(f"c{o}", f"person {o}") for o in "abcd"],
+        "purchase_lines": [(o, n, f"item {n}", 1.5) for o in "abcd" for n in (1, 2)],
+        "reviews": [(o, f"r{o}", None if o == "d" else 4) for o in "abcd"],
+    }
+    for step in range(2):
+        for last, (name, rows_) in zip("abcd", tables.items()):
+            keys, values = jobs.PARTS[name]
+            schema = StructType([SCHEMAS[name][c] for c in keys + values])
+            now = [r for r in rows_ if (last in r[0]) == bool(step) or r[0].endswith("d")]
+            spark.createDataFrame(now, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / f"{name}.parquet"))
+        jobs.run_interactions(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "kept"))
+        jobs.run_rating_cells(spark, str(tmp_path / "in"), str(tmp_path / "deltas"), str(tmp_path / "kept cells"))
+        done = "d" if step == 0 else "abcd"
+        got = [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+        want = [(bought, f"person {o}", f"item {n}", 1.5, None if o == "d" else 4) for o in done for n in (1, 2)]
+        assert canon(got) == canon(want)
+    cells = [tuple(r) for r in jobs.cell_totals(spark, str(tmp_path / "deltas")).collect()]
+    assert canon(cells) == canon([(f"person {o}", f"item {n}", 4.0, 1) for o in "abc" for n in (1, 2)])
+    assert not list((tmp_path / "kept").rglob("state/0"))
+
+
 def test_streaming_revenue_and_cells_match_batch(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     rev = jobs.streaming_monthly_revenue(spark, src)
