@@ -239,51 +239,18 @@ def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return monthly_totals(spark, deltas)
 
 
-def interaction_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming interactions: the four tables deduplicated on their copy keys and joined.
-
-    Inner stream-stream joins emit a row as soon as all four partners have arrived, in
-    whatever order; exact repeated rows are dropped by key before the joins.
-    """
-    purchases = read_stream(spark, root, "purchases").select("order_id", "customer_id", "order_purchase_timestamp")
-    purchases = purchases.dropDuplicates(["order_id"])
-    buyers = read_stream(spark, root, "buyers").select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
-    lines = (
-        read_stream(spark, root, "purchase_lines")
-        .select("order_id", "order_item_id", "product_id", "price")
-        .dropDuplicates(["order_id", "order_item_id"])
-    )
-    reviews = (
-        read_stream(spark, root, "reviews")
-        .select("order_id", "review_id", "review_score")
-        .dropDuplicates(["order_id", "review_id"])
-    )
-    orders = purchases.join(buyers, "customer_id").drop("customer_id")
-    li = lines.select(F.col("order_id").alias("l_order"), "order_item_id", "product_id", "price")
-    rv = reviews.select(F.col("order_id").alias("r_order"), "review_id", "review_score")
-    joined = orders.join(li, F.col("order_id") == F.col("l_order")).join(rv, F.col("order_id") == F.col("r_order"))
-    return joined
-
-
 def run_rating_cells(spark: SparkSession, root: str, deltas: str, checkpoint: str) -> None:
-    use_disk_state(spark)
+    write = _write_delta(deltas)
 
-    def cells(batch: DataFrame, batch_id: int) -> None:
+    def cells(rows: DataFrame, batch_id: int) -> None:
         part = (
-            batch.where(F.col("review_score").isNotNull())
+            rows.where(F.col("review_score").isNotNull())
             .groupBy("customer_unique_id", "product_id")
             .agg(F.sum("review_score").alias("score_sum"), F.count(F.lit(1)).alias("rated_rows"))
         )
-        _write_delta(deltas)(part, batch_id)
+        write(part, batch_id)
 
-    writer = (
-        interaction_stream(spark, root)
-        .select(*INTERACTION_COLUMNS)
-        .writeStream.foreachBatch(cells)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    start_stream(spark, writer).awaitTermination()
+    for_new_interactions(spark, root, checkpoint, cells)
 
 
 def cell_totals(spark: SparkSession, deltas: str) -> DataFrame:

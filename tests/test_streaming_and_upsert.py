@@ -82,6 +82,7 @@ def test_interactions_need_no_state_store_and_come_once_whatever_part_is_last(sp
     cells = [tuple(r) for r in jobs.cell_totals(spark, str(tmp_path / "deltas")).collect()]
     assert canon(cells) == canon([(f"person {o}", f"item {n}", 4.0, 1) for o in "abc" for n in (1, 2)])
     assert not list((tmp_path / "kept").rglob("state/0"))
+    assert not list((tmp_path / "kept cells").rglob("state/0"))
 
 
 def test_streaming_revenue_and_cells_match_batch(spark, data_dir):
