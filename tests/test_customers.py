@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import offers
 from shoplens.operators.forecast import forecast, forecast_errors
 from shoplens.operators.indexing import medians, values_at
 from shoplens.operators.offers import fill_offers, first_free
@@ -46,6 +47,25 @@ def test_offers_run_out(spark):
     }
 
 
+def test_only_customers_with_open_places_are_looked_up(spark, monkeypatch):
+    """Made-up rows: a has both offers, b has one and c none."""
+    seen = []
+
+    def noted(customers, taken, n):
+        seen.extend({r.customer_unique_id for r in df.collect()} for df in (customers, taken))
+        return first_free(customers, taken, n)
+
+    monkeypatch.setattr(offers, "first_free", noted)
+    shown = "product_id string, product_category_name string, price double"
+    popular = spark.createDataFrame([(f"p{i}", "toys", 1.0, i) for i in range(4)], f"{shown}, place long")
+    personal = spark.createDataFrame([(u, f"x{r}", "toys", 1.0, r) for u, r in (("a", 1), ("a", 2), ("b", 1))], f"customer_unique_id string, {shown}, rank int")
+    bought = spark.createDataFrame([(u, "p0") for u in "abc"], "customer_unique_id string, product_id string")
+    customers = spark.createDataFrame([(u,) for u in "abc"], "customer_unique_id string")
+    found = {(r[0], r[1]): r.product_id for r in fill_offers(customers, personal, popular, bought, 2).collect()}
+    assert seen == [{"b", "c"}] * 2
+    assert found == {("a", 1): "x1", ("a", 2): "x2", ("b", 1): "x1", ("b", 2): "p1", ("c", 1): "p1", ("c", 2): "p2"}
+
+
 def test_a_straight_line_goes_on(spark):
     rows = [(c, m, share * (100.0 + 10 * m)) for c, share in (("a", 0.75), ("b", 0.25)) for m in range(20)] + [("gone", -30, 5.0)]
     monthly = spark.createDataFrame(rows, "product_category_name string, month int, revenue double")
