@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shoplens.operators.interactions import interactions_from_tables
-from shoplens.plans import core, recommendations
+from shoplens.plans import core, recommendations, sales
 from shoplens.plans.context import order_data
 from shoplens.sources import Tables
 
@@ -48,6 +48,11 @@ def test_lines_and_reviews_are_shuffled_once(spark, folder):
     assert plan.count("Exchange hashpartitioning") == 5
 
 
+def test_the_draw_of_offers_reads_stored_offers(spark, folder):
+    plan = sales.accepted_offers_sample(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan  # else the recommender runs again for each reading
+
+
 def test_jobs_share_stored_tables_on_any_storage(spark, folder):
     assert order_data(spark, f"file:{folder}") is order_data(spark, f"file:{folder}")
 
