@@ -88,3 +88,25 @@ def test_later_scores_inside_cluster(spark):
     for (t, i), s in got.items():
         c = ccp[(ccp.target == t) & (ccp.item == i)]
         assert s == pytest.approx(c[c.member > t].rating.sum() / len(c), abs=1e-12)
+
+
+def test_a_target_without_cells_of_its_own(spark):
+    cc = spark.createDataFrame(
+        [("a", "a", "x", 4.0), ("a", "b", "x", 2.0), ("a", "b", "y", 5.0), ("c", "b", "x", 2.0), ("c", "d", "x", 3.0)],
+        "target string, member string, item string, rating double",
+    )
+    sims = cl.cluster_cosine(cc)
+    assert {(r.target, r.member) for r in sims.collect()} == {("a", "a"), ("a", "b")}
+    assert {(r.user, r.item) for r in cl.clustered_cosine_scores(cc, sims).collect()} == {("a", "y")}
+    later = {(r.user, r.item): r.score for r in cl.clustered_later_scores(cc).collect()}
+    assert later == {("a", "y"): 5.0, ("c", "x"): 1.5}
+
+
+def test_similarities_may_come_with_the_cells(spark):
+    filtered = spark.createDataFrame(filtered_rows(seed=8), SCHEMA)
+    cells = cl.distinct_row_cells(filtered)
+    cc = cl.clustered_cells(cl.co_purchase_clusters(filtered, rating_cells(filtered).select("user").distinct()), cells)
+    sims = cl.cluster_cosine(cc)
+    want = {(r.user, r.item): r.score for r in cl.clustered_cosine_scores(cc, sims).collect()}
+    got = {(r.user, r.item): r.score for r in cl.clustered_cosine_scores(cl.clustered_cells(sims, cells)).collect()}
+    assert want and got == pytest.approx(want, abs=1e-12)

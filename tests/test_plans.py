@@ -1,11 +1,14 @@
 """Physical plan shapes the jobs rely on for scale."""
 
 import os
+import re
 
 import pytest
 
+from shoplens.operators.clusters import cluster_cosine
 from shoplens.operators.interactions import interactions_from_tables
 from shoplens.plans import core, recommendations, sales
+from shoplens.plans.clusters import cluster_data
 from shoplens.plans.context import order_data
 from shoplens.sources import Tables
 
@@ -48,6 +51,12 @@ def test_lines_and_reviews_are_shuffled_once(spark, folder):
     assert plan.count("Exchange hashpartitioning") == 5
 
 
+def test_cluster_cells_stay_with_their_target(spark, folder):
+    plan = physical(cluster_cosine(cluster_data(order_data(spark, folder)).cells))
+    assert re.search(r"hashpartitioning\(target#\w+, \d", plan)
+    assert not re.search(r"hashpartitioning\(target#\w+, [a-z]", plan)
+
+
 def test_the_draw_of_offers_reads_stored_offers(spark, folder):
     plan = sales.accepted_offers_sample(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "parquet" not in plan  # else the recommender runs again for each reading
