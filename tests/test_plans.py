@@ -7,7 +7,7 @@ import pytest
 
 from shoplens.operators.clusters import cluster_cosine
 from shoplens.operators.interactions import interactions_from_tables
-from shoplens.plans import core, recommendations, sales
+from shoplens.plans import baskets, core, recommendations, sales
 from shoplens.plans.clusters import cluster_data
 from shoplens.plans.context import order_data
 from shoplens.sources import Tables
@@ -62,6 +62,12 @@ def test_the_draw_of_offers_reads_stored_offers(spark, folder):
     assert "parquet" not in plan  # else the recommender runs again for each reading
 
 
+def test_grocery_rules_read_stored_sets(spark, data_dir):
+    rules = baskets.grocery_association_rules(spark, os.path.join(data_dir, "sf0.01"))
+    steps = rules._jdf.queryExecution().toRdd().toDebugString()
+    assert "FPGrowth" not in steps  # else the sets are mined again for each reading
+
+
 def test_jobs_share_stored_tables_on_any_storage(spark, folder):
     assert order_data(spark, f"file:{folder}") is order_data(spark, f"file:{folder}")
 
