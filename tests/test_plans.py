@@ -7,8 +7,8 @@ import pytest
 
 from shoplens.operators.clusters import cluster_cosine
 from shoplens.operators.interactions import interactions_from_tables
-from shoplens.plans import baskets, core, recommendations, sales
-from shoplens.plans.clusters import cluster_data
+from shoplens.plans import baskets, clusters, core, recommendations, sales
+from shoplens.plans.clusters import ClusterData, cluster_data
 from shoplens.plans.context import order_data
 from shoplens.sources import Tables
 
@@ -57,6 +57,16 @@ def test_cluster_cells_stay_with_their_target(spark, folder):
     assert not re.search(r"hashpartitioning\(target#\w+, [a-z]", plan)
 
 
+def test_many_member_cells_give_the_same_cluster_cells(spark, folder, monkeypatch):
+    data = order_data(spark, folder, item_number=40, user_number=60)
+    columns = ["target", "member", "item", "rating", "similarity"]
+    few = ClusterData(data).weighted_cells.select(*columns)
+    want = {tuple(r[:4]): r.similarity for r in few.collect()}
+    monkeypatch.setattr(clusters, "small_enough", lambda df, rows: False)
+    many = ClusterData(data).weighted_cells.select(*columns)
+    assert want and {tuple(r[:4]): r.similarity for r in many.collect()} == pytest.approx(want, abs=1e-9)
+
+
 def test_the_draw_of_offers_reads_stored_offers(spark, folder):
     plan = sales.accepted_offers_sample(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "parquet" not in plan  # else the recommender runs again for each reading
